@@ -62,9 +62,9 @@ def minutes_between(later, earlier) -> Column:
 def quoted_clock_seconds(c) -> Column:
     """Seconds of day of a clock text such as '"14:15:00"' (quotes optional); null if unparsable."""
     m = F.regexp_extract(col_of(c), r'^\s*"?(\d{1,2}):(\d{2})(?::(\d{2}))?"?\s*$', 0)
-    h = F.try_cast(F.regexp_extract(col_of(c), r'^\s*"?(\d{1,2}):', 1), "int")
-    mi = F.try_cast(F.regexp_extract(col_of(c), r'^\s*"?\d{1,2}:(\d{2})', 1), "int")
-    s = F.coalesce(F.try_cast(F.regexp_extract(col_of(c), r'^\s*"?\d{1,2}:\d{2}:(\d{2})', 1), "int"), F.lit(0))
+    h = (F.regexp_extract(col_of(c), r'^\s*"?(\d{1,2}):', 1)).try_cast("int")
+    mi = (F.regexp_extract(col_of(c), r'^\s*"?\d{1,2}:(\d{2})', 1)).try_cast("int")
+    s = F.coalesce((F.regexp_extract(col_of(c), r'^\s*"?\d{1,2}:\d{2}:(\d{2})', 1)).try_cast("int"), F.lit(0))
     ok = (m != "") & (h < 24) & (mi < 60) & (s < 60)
     return F.when(ok, h * 3600 + mi * 60 + s).cast("int")
 
@@ -81,8 +81,8 @@ def engagement_seconds(text) -> Column:
     """Parse 'Xm Ys' back to seconds; null on anything else."""
     t = col_of(text)
     ok = t.rlike(r"^\d+m \d+s$")
-    mins = F.try_cast(F.regexp_extract(t, r"^(\d+)m", 1), "bigint")
-    secs = F.try_cast(F.regexp_extract(t, r" (\d+)s$", 1), "bigint")
+    mins = (F.regexp_extract(t, r"^(\d+)m", 1)).try_cast("bigint")
+    secs = (F.regexp_extract(t, r" (\d+)s$", 1)).try_cast("bigint")
     return F.when(ok, mins * 60 + secs)
 
 

@@ -163,7 +163,7 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
             if src == f.dataType:
                 cols.append(F.col(f.name))
             else:
-                cols.append(F.try_cast(F.col(f.name), f.dataType.simpleString()).alias(f.name)
+                cols.append((F.col(f.name)).try_cast(f.dataType.simpleString()).alias(f.name)
                             if isinstance(src, T.StringType) else F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
