@@ -69,7 +69,7 @@ def ordered_position(df: DataFrame, part_cols, order_cols, num_partitions: int |
     partition), and add the count of the same group's rows in earlier partitions.  No group
     is ever gathered into one task, so a group holding a third of the rows (or a value tied
     across most rows) is still spread over many tasks.  The per-partition count table has at
-    most (partitions x groups spanning them) rows.
+    most (partitions + groups) rows.  Needs the cluster checkpoint folder.
     """
     part_cols = list(part_cols)
     order_cols = list(order_cols)
@@ -79,6 +79,10 @@ def ordered_position(df: DataFrame, part_cols, order_cols, num_partitions: int |
     r = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
          .withColumn("_pid", F.spark_partition_id())
          .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33)))
+    # The range bounds come from sampling whose seed depends on the RDD id, so two
+    # evaluations of the same plan may partition differently.  Materialise once; the
+    # per-partition counts and the join below then read the same rows.
+    r = cut_lineage(r)
     stats = r.groupBy("_pid", *part_cols).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*part_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
@@ -168,3 +172,16 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the cluster's checkpoint folder and return a frame reading it.
+
+    Used between passes that each consume their input more than once, so neither the plan
+    nor the recomputation grows with the number of passes.  Requires a checkpoint folder
+    shared by all executors (``spark.checkpoint.dir``).
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    return df.checkpoint(eager=True)
