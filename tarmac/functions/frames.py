@@ -178,10 +178,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the cluster's checkpoint folder and return a frame reading it.
 
     Used between passes that each consume their input more than once, so neither the plan
-    nor the recomputation grows with the number of passes.  Requires a checkpoint folder
-    shared by all executors (``spark.checkpoint.dir``).
+    nor the recomputation grows with the number of passes.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    from tarmac.session import shared_dir
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -58,3 +58,64 @@ def ticket_identity(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
     b = bookings.select(F.col("id").alias("_bid"), lower_trim("email").alias("email"),
                         F.trim("contact").alias("contact"), "user_id")
     return t.join(b, t.flight_booking_id == b._bid, "inner").drop("_bid")
+
+
+# Which equality rules may link a failed booking to a same-day success, per similarity
+# class: (rule name, left key column, right key column, classes using it).
+RETRY_RULES = (
+    ("email", "be", "be", ("Both", "Email", "Contact", "BothDiff", "Guest")),
+    ("contact", "bc", "bc", ("Both", "Email", "Contact", "Guest")),
+    ("account_contact", "uc", "bc", ("Email", "BothDiff")),
+    ("account_email", "ue", "be", ("Contact", "BothDiff", "Blanks")),
+    ("user_id", "uid", "uid", ("Blanks",)),
+)
+
+
+def with_identity(staged: DataFrame, users: DataFrame) -> DataFrame:
+    """Booking identity keys (lower-trimmed e-mail, trimmed contact, user id) and, for
+    registered bookings, the account's keys and the similarity class; guests are 'Guest'."""
+    u = users.select(F.col("id").alias("_uid"), lower_trim("email").alias("ue"), F.trim("contact").alias("uc"))
+    b = (staged.withColumn("be", F.nullif(lower_trim("email"), F.lit("")))
+         .withColumn("bc", F.nullif(F.trim("contact"), F.lit("")))
+         .withColumn("uid", F.when(F.col("user_id") != 0, F.col("user_id"))))
+    b = b.join(u, F.col("uid") == F.col("_uid"), "left")
+    be, bc = F.coalesce("be", F.lit("")), F.coalesce("bc", F.lit(""))
+    ue, uc = F.coalesce(F.col("ue"), F.lit("")), F.coalesce(F.col("uc"), F.lit(""))
+    cls = (F.when(F.col("_uid").isNull(), "Guest")
+           .when((be == "") & (bc == ""), "Blanks").when((be == ue) & (bc == uc), "Both")
+           .when(be == ue, "Email").when(bc == uc, "Contact").otherwise("BothDiff"))
+    return b.withColumn("similarity", cls).drop("_uid")
+
+
+def retry_match(failed: DataFrame, success: DataFrame, rules=RETRY_RULES) -> DataFrame:
+    """For each failed booking, whether a successful booking of the same person (by the
+    class's rules) exists on the same day, and the earliest such booking.
+
+    The success side is reduced to one row per (day, key) before each equi join, so a
+    key shared by thousands of bookings (a travel desk) yields one match per failed
+    booking, not every pair.
+    """
+    matches = []
+    for name, lkey, rkey, classes in rules:
+        s = (success.filter(F.col(rkey).isNotNull()).groupBy("booking_date", F.col(rkey).alias("_k"))
+             .agg(F.min("id").alias("_sid"), F.min("created_at").alias("_sat")))
+        f = failed.filter(F.col("similarity").isin(*classes) & F.col(lkey).isNotNull()) \
+            .select("id", "booking_date", F.col(lkey).alias("_k"))
+        matches.append(f.join(s, ["booking_date", "_k"], "inner").select("id", "_sid", "_sat", F.lit(name).alias("_rule")))
+    from tarmac.functions.frames import union_all
+    m = union_all(matches).groupBy("id").agg(
+        F.min_by(F.struct("_sid", "_rule"), F.struct("_sat", "_sid")).alias("_m"))
+    j = failed.join(m, "id", "left")
+    return (j.withColumn("recovered", F.col("_m").isNotNull())
+            .withColumn("recovered_by", F.col("_m._sid")).withColumn("matched_rule", F.col("_m._rule")).drop("_m"))
+
+
+def recovery_summary(matched: DataFrame) -> DataFrame:
+    """Per day, failed stage and similarity class: failed and recovered bookings, the
+    recovery rate, distinct registered users and the matching rules seen."""
+    g = matched.groupBy("booking_date", "failed_stage", "similarity").agg(
+        F.countDistinct("booking_id").alias("failed_bookings"),
+        F.countDistinct(F.when(F.col("recovered"), F.col("booking_id"))).alias("recovered_bookings"),
+        F.countDistinct("uid").alias("registered_users"),
+        F.array_join(F.sort_array(F.collect_set("matched_rule")), ", ").alias("matched_rules"))
+    return g.withColumn("recovery_rate", F.round(F.col("recovered_bookings") / F.col("failed_bookings"), 4))

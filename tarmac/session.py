@@ -35,16 +35,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints, stream state and staged tables.
 
-    Read from ``spark.checkpoint.dir`` (session conf) or the SparkContext checkpoint dir.
-    Jobs that need durable intermediate storage fail early when neither is configured,
-    rather than falling back to a machine-local folder.
+    Read from ``spark.checkpoint.dir`` or the SparkContext checkpoint folder.  Only when
+    neither is set, a folder under the session's warehouse directory (the place the
+    deployment already configured for managed tables) is taken and registered as the
+    checkpoint folder, never a machine-local temporary folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach; "
-            "it holds stream checkpoints, sinks and staged tables"
-        )
-    return value.rstrip("/")
+        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tarmac_checkpoints"
+        sc.setCheckpointDir(value)
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(value)
+    return sc.getCheckpointDir().rstrip("/")

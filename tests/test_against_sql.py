@@ -7,7 +7,7 @@ import pkgutil
 import pytest
 
 import tarmac.plans
-from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
+from support import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 
 def _pairs():
