@@ -15,7 +15,7 @@ def _pairs():
     for m in pkgutil.iter_modules(tarmac.plans.__path__):
         mod = importlib.import_module(f"tarmac.plans.{m.name}")
         for attr in dir(mod):
-            if attr.endswith("_SQL") and isinstance(getattr(mod, attr), str):
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(getattr(mod, attr), str):
                 fn = getattr(mod, attr[:-4].lower(), None)
                 if fn is not None:
                     out.append((m.name, attr[:-4].lower()))
