@@ -4,6 +4,7 @@ name normalisation and write-safe types."""
 from __future__ import annotations
 
 import re
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -175,11 +176,15 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the cluster's checkpoint folder and return a frame reading it.
+    """Materialise ``df`` as Parquet in a new folder under the cluster's checkpoint folder
+    and return a frame reading it.
 
-    Used between passes that each consume their input more than once, so neither the plan
-    nor the recomputation grows with the number of passes.
+    One pass computes the rows (an eager RDD checkpoint computes its input twice), the
+    files are columnar and compressed, and they live on shared storage, so a lost executor
+    costs no recomputation of the upstream plan.  Used where later steps must read the very
+    same rows more than once.
     """
     from tarmac.session import shared_dir
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{shared_dir(df.sparkSession)}/tarmac_stage/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

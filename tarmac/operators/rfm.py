@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import identity_key, round2, utc_date
-from tarmac.functions.frames import cut_lineage, ordered_position
+from tarmac.functions.frames import ordered_position
 from tarmac.operators.sales import consolidate_bookings
 
 QUANTILES = 5
@@ -95,11 +95,14 @@ def quintile_score(df: DataFrame, part_cols, value_col: str, tiebreak, out_col:
 
 
 def rfm_scores(ltv: DataFrame, group_cols=()) -> DataFrame:
-    """r, f and m scores within currency (and ``group_cols``) plus the m-f-r text."""
+    """r, f and m scores within currency (and ``group_cols``) plus the m-f-r text.
+
+    Each pass reads its input once, into the range partitioning that ``ordered_position``
+    materialises, so the passes chain without further checkpoints and the plan of a pass
+    starts from the previous pass's materialised rows."""
     part = [*group_cols, "currency"]
-    s = cut_lineage(ltv)
-    s = cut_lineage(quintile_score(s, part, "recency_days", "identifier", "r_score"))
-    s = cut_lineage(quintile_score(s, part, "frequency", "identifier", "f_score"))
+    s = quintile_score(ltv, part, "recency_days", "identifier", "r_score")
+    s = quintile_score(s, part, "frequency", "identifier", "f_score")
     s = quintile_score(s, part, "revenue", "identifier", "m_score")
     return s.withColumn("rfm_score", F.concat(F.col("m_score").cast("string"), F.col("f_score").cast("string"),
                                               F.col("r_score").cast("string")))
