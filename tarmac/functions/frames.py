@@ -61,6 +61,17 @@ def or_join(left: DataFrame, right: DataFrame, branches, left_id: str, right_id:
     return out
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Equi join on ``keys`` where null matches null (a null group is still a group), keeping
+    one copy of each key column as in ``join(..., on=keys)``.  Still a hash / sort-merge
+    equi join: Spark plans ``<=>`` on the keys like ``=``."""
+    keys = list(keys)
+    r = right.select(*[F.col(k).alias(f"_rk_{i}") for i, k in enumerate(keys)],
+                     *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_rk_{i}"]) for i, k in enumerate(keys)]
+    return left.join(r, cond, how).drop(*[f"_rk_{i}" for i in range(len(keys))])
+
+
 def ordered_position(df: DataFrame, part_cols, order_cols, num_partitions: int | None = None) -> DataFrame:
     """Add ``_pos``: the exact 0-based position of each row inside its ``part_cols`` group
     under the total order ``order_cols``.
@@ -87,8 +98,7 @@ def ordered_position(df: DataFrame, part_cols, order_cols, num_partitions: int |
     stats = r.groupBy("_pid", *part_cols).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*part_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    joined = r.join(stats.select("_pid", *part_cols, "_first", "_before"),
-                    ["_pid", *part_cols], "inner")
+    joined = join_on_keys(r, stats.select("_pid", *part_cols, "_first", "_before"), ["_pid", *part_cols])
     return joined.withColumn("_pos", F.col("_before") + F.col("_local") - F.col("_first")).drop(
         "_pid", "_local", "_first", "_before")
 

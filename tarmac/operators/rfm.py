@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import identity_key, round2, utc_date
-from tarmac.functions.frames import ordered_position
+from tarmac.functions.frames import join_on_keys, ordered_position
 from tarmac.operators.sales import consolidate_bookings
 
 QUANTILES = 5
@@ -65,7 +65,7 @@ def quintile_score(df: DataFrame, part_cols, value_col: str, tiebreak, out_col:
     tiebreak = [tiebreak] if isinstance(tiebreak, str) else list(tiebreak)
     pos = ordered_position(df, part_cols, [value_col, *tiebreak])
     n = pos.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("_n"))
-    pn = pos.join(n, part_cols, "inner")
+    pn = join_on_keys(pos, n, part_cols)
     v = F.col(value_col).cast("double")
     aggs = []
     for k in range(q + 1):
@@ -82,7 +82,7 @@ def quintile_score(df: DataFrame, part_cols, value_col: str, tiebreak, out_col:
     for k in range(q):
         dup = dup | (F.col(f"_e{k}") == F.col(f"_e{k + 1}"))
     e = e.select(*part_cols, *[F.col(f"_e{k}") for k in range(1, q)], dup.alias("_dup"))
-    s = pn.join(e, part_cols, "inner")
+    s = join_on_keys(pn, e, part_cols)
     normal = F.lit(1)
     for k in range(1, q):
         normal = normal + F.when(v > F.col(f"_e{k}"), 1).otherwise(0)
@@ -119,6 +119,12 @@ def quintile_ranges(scored: DataFrame, q: int = QUANTILES) -> DataFrame:
     return f.join(r, ["currency", "level"], "full_outer").join(m, ["currency", "level"], "full_outer")
 
 
+def month_end(d: dt.date) -> dt.date:
+    """Last day of the month of ``d``."""
+    nxt = (d.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    return nxt - dt.timedelta(days=1)
+
+
 def month_ends(start: dt.date, end: dt.date) -> F.Column:
     """Array of month-end dates from the month of ``start`` to the month of ``end``."""
     return F.transform(F.sequence(F.trunc(F.lit(start), "month"), F.trunc(F.lit(end), "month"),
@@ -159,25 +165,31 @@ def segment_category(rules=SEGMENTS, default: str = "Need Attention") -> F.Colum
     return c
 
 
-def segment_history(snapshots: DataFrame) -> DataFrame:
+def segment_history(snapshots: DataFrame, latest: dt.date | None = None) -> DataFrame:
     """Monthly snapshot history: category, whether it changed since the customer's previous
     snapshot, whether that change happened at the latest snapshot date, and the revenue,
     bookings and passengers added during the month.  Windows run per customer x currency
-    over at most one row per month."""
+    over at most one row per month.
+
+    ``latest`` is the last snapshot date when the caller knows it (a backfill knows its last
+    month end); otherwise it is a one-row aggregate joined to every row."""
     w = Window.partitionBy("identifier", "currency").orderBy("as_of")
+    if latest is None:
+        snapshots = snapshots.crossJoin(F.broadcast(snapshots.agg(F.max("as_of").alias("_last"))))
+    else:
+        snapshots = snapshots.withColumn("_last", F.lit(latest))
     s = snapshots.withColumn("category", segment_category())
     s = (s.withColumn("_prev_cat", F.lag("category").over(w))
          .withColumn("_prev_rev", F.lag("revenue").over(w))
          .withColumn("_prev_freq", F.lag("frequency").over(w))
          .withColumn("_prev_pax", F.lag("pax").over(w)))
-    last = snapshots.select(F.max("as_of")).scalar()
     changed = F.col("_prev_cat").isNotNull() & (F.col("_prev_cat") != F.col("category"))
     return (s.withColumn("changed", changed)
-            .withColumn("changed_this_month", changed & (F.col("as_of") == last))
+            .withColumn("changed_this_month", changed & (F.col("as_of") == F.col("_last")))
             .withColumn("revenue_month", round2(F.col("revenue") - F.coalesce("_prev_rev", F.lit(0.0))))
             .withColumn("bookings_month", F.col("frequency") - F.coalesce("_prev_freq", F.lit(0)))
             .withColumn("pax_month", F.col("pax") - F.coalesce("_prev_pax", F.lit(0)))
-            .drop("_prev_cat", "_prev_rev", "_prev_freq", "_prev_pax"))
+            .drop("_prev_cat", "_prev_rev", "_prev_freq", "_prev_pax", "_last"))
 
 
 def sector_preference(rows: DataFrame) -> DataFrame:

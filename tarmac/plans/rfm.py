@@ -142,7 +142,7 @@ def rfm_segment_history(spark: SparkSession, folder: str, first: dt.date = BACKF
     bookings and passengers per customer and currency."""
     rows = rfm.customer_rows(read(spark, folder, "tickets"), read(spark, folder, "bookings"))
     snaps = rfm.rfm_scores(rfm.backfill_ltv(rows, first, last), group_cols=("as_of",))
-    return rfm.segment_history(snaps).select(
+    return rfm.segment_history(snaps, latest=rfm.month_end(last)).select(
         "as_of", "identifier", "currency", "frequency", "revenue", "pax", "recency_days", "rfm_score", "category",
         "changed", "changed_this_month", "revenue_month", "bookings_month", "pax_month")
 
