@@ -61,6 +61,15 @@ def or_join(left: DataFrame, right: DataFrame, branches, left_id: str, right_id:
     return out
 
 
+def with_scalar(df: DataFrame, source: DataFrame, expr, name: str) -> DataFrame:
+    """Attach one aggregate of ``source`` to every row of ``df`` as column ``name``.
+
+    The aggregate is a single row (partial aggregates on every task, one small merge), so
+    broadcasting it is bounded; it is planned inside the same job instead of being fetched
+    to the driver first, which would run ``source`` an extra time."""
+    return df.crossJoin(F.broadcast(source.agg(expr.alias(name))))
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Equi join on ``keys`` where null matches null (a null group is still a group), keeping
     one copy of each key column as in ``join(..., on=keys)``.  Still a hash / sort-merge

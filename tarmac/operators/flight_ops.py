@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import keyed_hash, minutes_between, quoted_clock_seconds
-from tarmac.functions.frames import latest_by, snake_case
+from tarmac.functions.frames import latest_by, snake_case, with_scalar
 
 CREW_ROLES = ("Captain", "First Officer")  # positions 1 and 2 of a roster; the rest are cabin crew
 
@@ -64,10 +64,9 @@ def plan_vs_flown(live: DataFrame, programmed: DataFrame) -> DataFrame:
     flown = live.select(*keys).distinct().withColumn("_flown", F.lit(True))
     planned = programmed.select("flight_number", "sector_pair", F.col("programme_date").alias("flight_date")) \
         .distinct().withColumn("_planned", F.lit(True))
-    last = live.select(F.max("flight_date")).scalar()
-    j = flown.join(planned, keys, "full_outer")
+    j = with_scalar(flown.join(planned, keys, "full_outer"), live, F.max("flight_date"), "_last")
     st = (F.when(F.col("_flown") & F.col("_planned"), "Flew").when(F.col("_flown"), "AddOn")
-          .when(F.col("flight_date") <= last, "Cancelled-Merged").otherwise("DataYetToBeUpdated"))
+          .when(F.col("flight_date") <= F.col("_last"), "Cancelled-Merged").otherwise("DataYetToBeUpdated"))
     return j.select(*keys, st.alias("status"))
 
 
@@ -136,12 +135,12 @@ def conflict_summary(conflicts: DataFrame) -> DataFrame:
 
 
 def absent_combinations(leaves: DataFrame) -> DataFrame:
-    """Per employee, the absence types never taken.  The list of all types is a scalar
-    subquery (bounded by the number of distinct types), compared with each employee's own
+    """Per employee, the absence types never taken.  The list of all types is a one-row
+    aggregate (bounded by the number of distinct types) compared with each employee's own
     set: no employee x type cross product is built."""
-    all_types = leaves.select(F.sort_array(F.collect_set("absence_type"))).scalar()
     g = leaves.groupBy("employee_id").agg(F.collect_set("absence_type").alias("_taken"))
-    g = g.withColumn("_missing", F.sort_array(F.array_except(all_types, F.col("_taken"))))
+    g = with_scalar(g, leaves, F.sort_array(F.collect_set("absence_type")), "_all")
+    g = g.withColumn("_missing", F.sort_array(F.array_except(F.col("_all"), F.col("_taken"))))
     return g.filter(F.size("_missing") > 0).select(
         "employee_id", F.size("_missing").cast("bigint").alias("missing_count"),
         F.array_join("_missing", ", ").alias("missing_types"))
@@ -213,9 +212,9 @@ def clearance_levels(crew: DataFrame, legs: DataFrame) -> DataFrame:
     flight of that sector and aircraft) and the clearance level: All when the employee
     covers every sector in the programme, else by count (Three+ / Two / One)."""
     c = crew.select("employee_id", "sector_pair", "aircraft_reg").distinct()
-    total = c.select(F.countDistinct("sector_pair")).scalar()
     g = c.groupBy("employee_id").agg(F.countDistinct("sector_pair").alias("sectors"),
                                      F.countDistinct("aircraft_reg").alias("aircraft"))
-    lvl = (F.when(F.col("sectors") == total, "All").when(F.col("sectors") >= 3, "Three")
+    g = with_scalar(g, c, F.countDistinct("sector_pair"), "_total")
+    lvl = (F.when(F.col("sectors") == F.col("_total"), "All").when(F.col("sectors") >= 3, "Three")
            .when(F.col("sectors") == 2, "Two").when(F.col("sectors") == 1, "One").otherwise("None"))
-    return g.withColumn("clearance_level", lvl)
+    return g.withColumn("clearance_level", lvl).drop("_total")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import safe_ratio
+from tarmac.functions.frames import with_scalar
 
 
 def valid_traffic(pax: DataFrame) -> DataFrame:
@@ -81,10 +82,11 @@ def route_quadrant(valid: DataFrame, focus: str = "LM", share_cut: float = 0.43,
     """Classify each sector for the focus carrier by share and daily volume, with the share
     trend of the last ``window_days`` days against the ``window_days`` before them.
 
-    The latest date is a scalar subquery (partial max on every task), not a collect.
+    The latest date is a one-row aggregate attached to every row (``with_scalar``), not a
+    value fetched to the driver.
     """
-    last = valid.select(F.max("flight_date")).scalar()
-    age = F.datediff(last, F.col("flight_date"))
+    valid = with_scalar(valid, valid, F.max("flight_date"), "_last")
+    age = F.datediff(F.col("_last"), F.col("flight_date"))
     is_focus = F.col("airline_code") == focus
     in30 = (age >= 0) & (age < window_days)
     in60 = (age >= window_days) & (age < 2 * window_days)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.frames import with_scalar
 from tarmac.operators import flight_ops as fo
 from tarmac.operators import maintenance as mx
 from tarmac.sources.tables import read
@@ -314,10 +315,10 @@ def department_structure(spark: SparkSession, folder: str) -> DataFrame:
     counts = crew.groupBy("employee_id", "role").agg(F.count(F.lit(1)).alias("n"), F.max("programme_date").alias("last"))
     best = counts.groupBy("employee_id").agg(
         F.max_by("role", F.struct(F.col("n"), -order)).alias("department"), F.max("last").alias("last_rostered"))
-    last = crew.select(F.max("programme_date")).scalar()
+    best = with_scalar(best, crew, F.max("programme_date"), "_last")
     return best.select("employee_id", F.lit("Flight Operations").alias("parent_department"), "department",
                        "last_rostered",
-                       (F.datediff(F.lit(last), F.col("last_rostered")) <= 90).alias("is_active"))
+                       (F.datediff(F.col("_last"), F.col("last_rostered")) <= 90).alias("is_active"))
 
 
 # ---------------------------------------------------------------- maintenance and fuel
