@@ -165,6 +165,19 @@ def segment_category(rules=SEGMENTS, default: str = "Need Attention") -> F.Colum
     return c
 
 
+def segment_ranges(scored: DataFrame) -> DataFrame:
+    """Per currency and segment category: customers, and the smallest and largest lifetime
+    revenue, frequency and |recency| days.  One aggregation with map-side partials; the
+    groups are currency x category, a handful of rows."""
+    s = scored.withColumn("category", segment_category())
+    rec = F.abs(F.col("recency_days")).cast("int")
+    return s.groupBy("currency", "category").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.min("revenue").alias("revenue_min"), F.max("revenue").alias("revenue_max"),
+        F.min("frequency").alias("frequency_min"), F.max("frequency").alias("frequency_max"),
+        F.min(rec).alias("recency_min"), F.max(rec).alias("recency_max"))
+
+
 def segment_history(snapshots: DataFrame, latest: dt.date | None = None) -> DataFrame:
     """Monthly snapshot history: category, whether it changed since the customer's previous
     snapshot, whether that change happened at the latest snapshot date, and the revenue,

@@ -147,6 +147,32 @@ def rfm_segment_history(spark: SparkSession, folder: str, first: dt.date = BACKF
         "changed", "changed_this_month", "revenue_month", "bookings_month", "pax_month")
 
 
+def rfm_segment_ranges(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Customers and the ranges of lifetime revenue, frequency and recency per currency and
+    segment category at the month end of ``as_of`` (the latest snapshot of the segment
+    history, computed directly rather than through every earlier month)."""
+    scored = rfm.rfm_scores(rfm.customer_ltv(_rows(spark, folder, rfm.month_end(as_of))))
+    return rfm.segment_ranges(scored).select(
+        "currency", "category", "customers", "revenue_min", "revenue_max", "frequency_min", "frequency_max",
+        "recency_min", "recency_max")
+
+
+RFM_SEGMENT_RANGES_SQL = _scores_sql(f"WITH r AS ({_ROWS_SQL} AND t.created_at < TIMESTAMPTZ '2025-01-01 00:00:00+00'), l AS ({_LTV_SQL})") + """
+, c AS (SELECT *, CASE
+    WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+    WHEN f_score >= 4 THEN 'Loyal Customers'
+    WHEN r_score >= 4 AND f_score BETWEEN 2 AND 3 THEN 'Potential Loyalists'
+    WHEN r_score >= 4 AND f_score = 1 THEN 'New Customers'
+    WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
+    WHEN r_score <= 2 AND f_score <= 2 THEN 'Hibernating'
+    ELSE 'Need Attention' END AS category FROM s3)
+SELECT currency, category, count(*) AS customers, min(revenue) AS revenue_min, max(revenue) AS revenue_max,
+  min(frequency) AS frequency_min, max(frequency) AS frequency_max,
+  min(abs(recency_days))::INT AS recency_min, max(abs(recency_days))::INT AS recency_max
+FROM c GROUP BY currency, category
+"""
+
+
 def customer_sector_preference(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Purchases and latest purchase per customer, currency and direction-free sector pair."""
     return rfm.sector_preference(_rows(spark, folder, as_of)).select(
