@@ -34,8 +34,13 @@ def distinct_tickets(tickets: DataFrame) -> DataFrame:
 
 def net_revenue(tickets: DataFrame) -> DataFrame:
     """Per booking x sector x currency x class: gross fare, deductions (cashback and
-    discounts, null as 0), net revenue, passengers (max pax number) and ticket count."""
-    t = tickets.dropDuplicates()
+    discounts, null as 0), net revenue, passengers (max pax number) and ticket count.
+
+    Distinct rows are taken after one hash exchange on (group keys, ticket id): that
+    partitioning serves both the whole-row de-duplication and the per-ticket level of the
+    distinct count, so only the small per-group partials shuffle again.  The ticket id
+    spreads a hot booking or sector over all tasks."""
+    t = tickets.repartition("flight_booking_id", "sector", "currency", "class_id", "id").dropDuplicates()
     ded = (F.coalesce("cashback", F.lit(0.0)) + F.coalesce("discount", F.lit(0.0))
            + F.coalesce("child_discount", F.lit(0.0)))
     g = t.groupBy("flight_booking_id", "sector", "currency", "class_id").agg(
