@@ -91,20 +91,29 @@ def retry_match(failed: DataFrame, success: DataFrame, rules=RETRY_RULES) -> Dat
     """For each failed booking, whether a successful booking of the same person (by the
     class's rules) exists on the same day, and the earliest such booking.
 
-    The success side is reduced to one row per (day, key) before each equi join, so a
-    key shared by thousands of bookings (a travel desk) yields one match per failed
-    booking, not every pair.
+    All rules run as one equi join on (day, key kind, key): a failed booking emits one
+    entry per rule that applies to its class, a success one entry per key it has.  The
+    success side is reduced to one row per (day, kind, key) before the join, so a key
+    shared by thousands of bookings (a travel desk) yields one match per failed booking,
+    not every pair, and each side is read once whatever the number of rules.  The earliest
+    success wins; when one success matches by several rules, the rule listed first names it.
     """
-    matches = []
-    for name, lkey, rkey, classes in rules:
-        s = (success.filter(F.col(rkey).isNotNull()).groupBy("booking_date", F.col(rkey).alias("_k"))
-             .agg(F.min("id").alias("_sid"), F.min("created_at").alias("_sat")))
-        f = failed.filter(F.col("similarity").isin(*classes) & F.col(lkey).isNotNull()) \
-            .select("id", "booking_date", F.col(lkey).alias("_k"))
-        matches.append(f.join(s, ["booking_date", "_k"], "inner").select("id", "_sid", "_sat", F.lit(name).alias("_rule")))
-    from tarmac.functions.frames import union_all
-    m = union_all(matches).groupBy("id").agg(
-        F.min_by(F.struct("_sid", "_rule"), F.struct("_sat", "_sid")).alias("_m"))
+    kinds = sorted({rkey for _, _, rkey, _ in rules})
+    s_keys = F.array(*[F.when(F.col(k).isNotNull(), F.struct(F.lit(k).alias("kind"),
+                                                             F.col(k).cast("string").alias("key"))) for k in kinds])
+    s = (success.select("booking_date", "id", "created_at", F.explode(F.filter(s_keys, lambda e: e.isNotNull())).alias("_e"))
+         .groupBy("booking_date", F.col("_e.kind").alias("_kind"), F.col("_e.key").alias("_k"))
+         .agg(F.min(F.struct(F.col("created_at").alias("t"), F.col("id").alias("i"))).alias("_first"))
+         .select("booking_date", "_kind", "_k", F.col("_first.i").alias("_sid"), F.col("_first.t").alias("_sat")))
+    f_keys = F.array(*[F.when(F.col("similarity").isin(*classes) & F.col(lkey).isNotNull(),
+                              F.struct(F.lit(name).alias("rule"), F.lit(rank).alias("rank"), F.lit(rkey).alias("kind"),
+                                       F.col(lkey).cast("string").alias("key")))
+                       for rank, (name, lkey, rkey, classes) in enumerate(rules)])
+    f = failed.select("id", "booking_date", F.explode(F.filter(f_keys, lambda e: e.isNotNull())).alias("_e")).select(
+        "id", "booking_date", F.col("_e.rule").alias("_rule"), F.col("_e.rank").alias("_rank"),
+        F.col("_e.kind").alias("_kind"), F.col("_e.key").alias("_k"))
+    m = (f.join(s, ["booking_date", "_kind", "_k"], "inner")
+         .groupBy("id").agg(F.min_by(F.struct("_sid", "_rule"), F.struct("_sat", "_sid", "_rank")).alias("_m")))
     j = failed.join(m, "id", "left")
     return (j.withColumn("recovered", F.col("_m").isNotNull())
             .withColumn("recovered_by", F.col("_m._sid")).withColumn("matched_rule", F.col("_m._rule")).drop("_m"))
