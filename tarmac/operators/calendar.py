@@ -91,12 +91,21 @@ def festival_windows(cal: DataFrame, windows=FESTIVAL_WINDOWS) -> DataFrame:
 def rolling_demand(signals: DataFrame, key: str = "sector", ts: str = "signal_minute", seconds: int = 900) -> DataFrame:
     """Signals per key and minute, and the signals of the preceding ``seconds`` (inclusive).
 
-    Rows are first reduced to key x minute, so the per-key window runs over at most one row
-    per minute of the time span, however many signals a busy key has.
+    Rows are first reduced to key x minute.  The range window then runs per key and day,
+    not per key: each day's last ``seconds`` are copied into the next day's partition as
+    look-back rows (counted, never emitted), so every window sees exactly the rows it
+    needs while a busy key's history is spread over one task per day.
     """
     g = signals.groupBy(key, ts).agg(F.count(F.lit(1)).alias("signals_at"))
-    w = Window.partitionBy(key).orderBy(F.unix_seconds(F.col(ts))).rangeBetween(-seconds, 0)
-    return g.withColumn("demand_15m", F.sum("signals_at").over(w).cast("bigint"))
+    width = max(86_400, seconds)
+    sec = F.unix_seconds(F.col(ts))
+    day = F.floor(sec / width)
+    own = g.withColumn("_day", day).withColumn("_own", F.lit(True))
+    halo = (g.filter(sec - F.floor(sec / width) * width >= width - seconds)
+            .withColumn("_day", day + 1).withColumn("_own", F.lit(False)))
+    w = Window.partitionBy(key, "_day").orderBy(sec).rangeBetween(-seconds, 0)
+    u = own.unionByName(halo).withColumn("demand_15m", F.sum("signals_at").over(w).cast("bigint"))
+    return u.filter(F.col("_own")).drop("_day", "_own")
 
 
 def detail_signals(details: DataFrame) -> DataFrame:
