@@ -104,16 +104,21 @@ def channel_source(source_medium="source_medium") -> F.Column:
 
 
 def top_pages(typed: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` content pages by views per month with the source bringing most views."""
+    """Top ``k`` content pages by views per month with the source bringing most views.
+
+    Views per page are summed from views per page and source, so one aggregation chain
+    gives both.  The rank filter lets Spark cut each map task to its own top ``k`` per
+    month before the month exchange (a partial window group limit), so a busy month never
+    sends all its pages to one task.
+    """
     p = content_pages(typed, "page_view").withColumn("month", F.trunc("report_date", "month"))
-    views = p.groupBy("month", "path").agg(F.sum("event_count").alias("views"))
-    ranked = views.withColumn("rank", F.row_number().over(
-        Window.partitionBy("month").orderBy(F.col("views").desc(), F.col("path").asc())))
-    ranked = ranked.filter(F.col("rank") <= k)
     src = p.groupBy("month", "path", channel_source().alias("source")).agg(F.sum("event_count").alias("_v"))
-    top_src = src.groupBy("month", "path").agg(
+    per_page = src.groupBy("month", "path").agg(
+        F.sum("_v").alias("views"),
         F.min_by("source", F.struct((-F.col("_v")).alias("nv"), F.col("source"))).alias("top_source"))
-    return ranked.join(top_src, ["month", "path"], "left").select(
+    ranked = per_page.withColumn("rank", F.row_number().over(
+        Window.partitionBy("month").orderBy(F.col("views").desc(), F.col("path").asc())))
+    return ranked.filter(F.col("rank") <= k).select(
         "month", F.col("rank").cast("int").alias("rank"), "path", "views", "top_source")
 
 
