@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import blank_to_null, device, round2
+from tarmac.functions.frames import join_on_keys
 
 # Passenger titles that identify gender (exact, as typed in the booking forms).
 MALE_TITLES = ("Mr.", "Mstr", "Mstr.", "Mr")
@@ -16,15 +17,15 @@ def consolidate_bookings(bookings: DataFrame) -> DataFrame:
     """Drop *void* copies (guest, no e-mail, no contact) of bookings that also exist as an
     identified row under the same ``booking_id``; keep void rows that have no such twin.
 
-    Adds ``is_void``.  The twin test is a window over ``booking_id`` (a booking and its few
-    copies), so no self join is needed.
+    Adds ``is_void``.  The twin test is a per-``booking_id`` aggregate (partial on every
+    task) joined back null-safely, so rows without a booking id form one group as in SQL.
+    A window would send each booking id, and all rows with a null id, to a single task;
+    the join lets AQE split a hot id instead.
     """
     void = ((F.col("user_id") == 0) & blank_to_null("email").isNull() & blank_to_null("contact").isNull())
-    w = Window.partitionBy("booking_id")
-    return (bookings.withColumn("is_void", void)
-            .withColumn("_twin", F.max(F.when(~F.col("is_void"), 1).otherwise(0)).over(w))
-            .filter(~F.col("is_void") | (F.col("_twin") == 0))
-            .drop("_twin"))
+    b = bookings.withColumn("is_void", void)
+    twins = b.groupBy("booking_id").agg(F.max(F.when(~F.col("is_void"), 1).otherwise(0)).alias("_twin"))
+    return join_on_keys(b, twins, ["booking_id"]).filter(~F.col("is_void") | (F.col("_twin") == 0)).drop("_twin")
 
 
 def distinct_tickets(tickets: DataFrame) -> DataFrame:
