@@ -81,7 +81,8 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") ->
     return left.join(r, cond, how).drop(*[f"_rk_{i}" for i in range(len(keys))])
 
 
-def ordered_position(df: DataFrame, part_cols, order_cols, num_partitions: int | None = None) -> DataFrame:
+def ordered_position(df: DataFrame, part_cols, order_cols, num_partitions: int | None = None,
+                     with_size: bool = False) -> DataFrame:
     """Add ``_pos``: the exact 0-based position of each row inside its ``part_cols`` group
     under the total order ``order_cols``.
 
@@ -91,6 +92,9 @@ def ordered_position(df: DataFrame, part_cols, order_cols, num_partitions: int |
     is ever gathered into one task, so a group holding a third of the rows (or a value tied
     across most rows) is still spread over many tasks.  The per-partition count table has at
     most (partitions + groups) rows.  Needs the cluster checkpoint folder.
+
+    With ``with_size`` the group's row count is added as ``_n``, summed from the same
+    per-partition counts (no extra pass over the rows).
     """
     part_cols = list(part_cols)
     order_cols = list(order_cols)
@@ -107,7 +111,11 @@ def ordered_position(df: DataFrame, part_cols, order_cols, num_partitions: int |
     stats = r.groupBy("_pid", *part_cols).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*part_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-    joined = join_on_keys(r, stats.select("_pid", *part_cols, "_first", "_before"), ["_pid", *part_cols])
+    extra = []
+    if with_size:
+        stats = stats.withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*part_cols)))
+        extra = ["_n"]
+    joined = join_on_keys(r, stats.select("_pid", *part_cols, "_first", "_before", *extra), ["_pid", *part_cols])
     return joined.withColumn("_pos", F.col("_before") + F.col("_local") - F.col("_first")).drop(
         "_pid", "_local", "_first", "_before")
 

@@ -63,9 +63,7 @@ def quintile_score(df: DataFrame, part_cols, value_col: str, tiebreak, out_col:
     """
     part_cols = list(part_cols)
     tiebreak = [tiebreak] if isinstance(tiebreak, str) else list(tiebreak)
-    pos = ordered_position(df, part_cols, [value_col, *tiebreak])
-    n = pos.groupBy(*part_cols).agg(F.count(F.lit(1)).alias("_n"))
-    pn = join_on_keys(pos, n, part_cols)
+    pn = ordered_position(df, part_cols, [value_col, *tiebreak], with_size=True)
     v = F.col(value_col).cast("double")
     aggs = []
     for k in range(q + 1):
