@@ -1,6 +1,7 @@
 """Jobs whose result is not one fixed table, checked against the laws they promise: the
 approximate jobs against exact answers, the distributed position helper against a sort
-done in Python, and the segment history against a brute-force walk over the snapshots."""
+done in Python, the segment history against a brute-force walk over the snapshots, and
+booking consolidation against a direct reading of its rule."""
 
 import datetime as dt
 import math
@@ -66,14 +67,15 @@ def test_ordered_position_matches_sort(spark):
     rows += [(f"g{i % 17}", rnd.randint(0, 50), 10_000 + i) for i in range(400)]
     rows += [(None, 5, 20_000), (None, None, 20_001)]
     df = spark.createDataFrame(rows, "grp string, v int, id int")
-    got = {r.id: r._pos for r in ordered_position(df, ["grp"], ["v", "id"], num_partitions=7).collect()}
+    got = {r.id: (r._pos, r._n) for r in
+           ordered_position(df, ["grp"], ["v", "id"], num_partitions=7, with_size=True).collect()}
     expected = {}
     groups = {}
     for g, v, i in rows:
         groups.setdefault(g, []).append((v is not None, v if v is not None else 0, i))
     for members in groups.values():
         for pos, (_, _, i) in enumerate(sorted(members)):
-            expected[i] = pos
+            expected[i] = (pos, len(members))
     assert got == expected
 
 
@@ -155,3 +157,23 @@ def test_segment_history_job_law(spark):
     assert bad.count() == 0
     firsts = h.withColumn("_first", F.min("as_of").over(Window.partitionBy("identifier", "currency")))
     assert firsts.filter((F.col("as_of") == F.col("_first")) & F.col("changed")).count() == 0
+
+
+def test_consolidate_bookings_matches_brute_force(spark):
+    # Made-up bookings: void copies with and without an identified twin, blank-text contacts,
+    # and rows without a booking id, which form one group as in SQL.
+    from tarmac.operators.sales import consolidate_bookings
+    rows = [
+        (1, "B1", 0, None, None), (2, "B1", 5, "a@x", None), (3, "B2", 0, " ", ""), (4, "B2", 0, None, None),
+        (5, "B3", 0, None, "98"), (6, None, 0, None, None), (7, None, 9, "z@z", None), (8, None, 0, "", None),
+        (9, "B4", 0, None, None),
+    ]
+    df = spark.createDataFrame(rows, "id bigint, booking_id string, user_id bigint, email string, contact string")
+
+    def void(r):
+        return r[2] == 0 and not (r[3] or "").strip() and not (r[4] or "").strip()
+    has_identified = {}
+    for r in rows:
+        has_identified[r[1]] = has_identified.get(r[1], False) or not void(r)
+    expected = {r[0] for r in rows if not void(r) or not has_identified[r[1]]}
+    assert {r.id for r in consolidate_bookings(df).collect()} == expected
