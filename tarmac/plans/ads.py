@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import ads
+from tarmac.plans import round_half_up_sql
 from tarmac.sources.tables import read
 
 
@@ -60,11 +61,11 @@ def ad_performance_daily(spark: SparkSession, folder: str) -> DataFrame:
         "date_start", "ad_id", "adset_id", "campaign_id", "impressions", "reach", "clicks", "spend", "ctr", "cpc")
 
 
-AD_PERFORMANCE_DAILY_SQL = """
+AD_PERFORMANCE_DAILY_SQL = f"""
 WITH g AS (SELECT date_start, ad_id, max(adset_id) AS adset_id, max(campaign_id) AS campaign_id, sum(impressions)::BIGINT AS impressions,
   sum(reach)::BIGINT AS reach, sum(clicks)::BIGINT AS clicks, round(sum(spend), 2) AS spend
   FROM ad_insights WHERE publisher_platform IS NOT NULL GROUP BY 1, 2)
-SELECT *, round(clicks / nullif(impressions, 0), 4) AS ctr, round(spend / nullif(clicks, 0), 2) AS cpc FROM g
+SELECT *, {round_half_up_sql("clicks / nullif(impressions, 0)", 4)} AS ctr, {round_half_up_sql("spend / nullif(clicks, 0)", 2)} AS cpc FROM g
 """
 
 
@@ -173,8 +174,8 @@ def ad_recall_by_demographic(spark: SparkSession, folder: str) -> DataFrame:
         "date_start", "ad_id", "gender", "age", "reach", "recallers", "recall_rate")
 
 
-AD_RECALL_BY_DEMOGRAPHIC_SQL = """
+AD_RECALL_BY_DEMOGRAPHIC_SQL = f"""
 WITH g AS (SELECT date_start, ad_id, lower(gender) AS gender, age, sum(reach)::BIGINT AS reach,
   sum(estimated_ad_recallers)::BIGINT AS recallers FROM ad_insights WHERE gender IS NOT NULL GROUP BY 1, 2, 3, 4)
-SELECT *, round(recallers / nullif(reach, 0), 4) AS recall_rate FROM g
+SELECT *, {round_half_up_sql("recallers / nullif(reach, 0)", 4)} AS recall_rate FROM g
 """

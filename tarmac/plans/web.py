@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import web
+from tarmac.plans import round_half_up_sql
 from tarmac.sources.tables import read
 
 
@@ -78,9 +79,9 @@ BOOKING_FUNNEL_CONVERSION_SQL = f"""
 WITH g AS (SELECT report_date, {_stage('session_start')} AS host, {_stage('view_search_results')} AS search,
   {_stage('begin_checkout')} AS contact, {_stage('add_payment_info')} AS payment, {_stage('purchase')} AS purchase
   FROM {_TYPED_SQL} GROUP BY 1)
-SELECT *, round(search / nullif(host, 0), 2) AS host_to_search, round(contact / nullif(search, 0), 2) AS search_to_contact,
-  round(payment / nullif(contact, 0), 2) AS contact_to_payment, round(purchase / nullif(payment, 0), 2) AS payment_to_purchase,
-  round(purchase / nullif(host, 0), 2) AS conversion FROM g
+SELECT *, {round_half_up_sql("search / nullif(host, 0)", 2)} AS host_to_search, {round_half_up_sql("contact / nullif(search, 0)", 2)} AS search_to_contact,
+  {round_half_up_sql("payment / nullif(contact, 0)", 2)} AS contact_to_payment, {round_half_up_sql("purchase / nullif(payment, 0)", 2)} AS payment_to_purchase,
+  {round_half_up_sql("purchase / nullif(host, 0)", 2)} AS conversion FROM g
 """
 
 _PATH = "regexp_replace(regexp_replace(lower(trim(page_path)), '^[a-z][a-z0-9+.\\-]*://[^/]*', ''), '\\?.*$', '')"
@@ -108,7 +109,7 @@ def route_search_demand(spark: SparkSession, folder: str) -> DataFrame:
 ROUTE_SEARCH_DEMAND_SQL = f"""
 WITH g AS (SELECT report_date, origin, destination, sum(event_count) AS events, sum(active_users) AS active_users,
   sum(total_users) - sum(new_users) AS returning_users FROM {_ROUTE_SQL} GROUP BY 1, 2, 3)
-SELECT *, round(events / nullif(active_users, 0), 2) AS events_per_user FROM g
+SELECT *, {round_half_up_sql("events / nullif(active_users, 0)", 2)} AS events_per_user FROM g
 """
 
 
@@ -122,7 +123,7 @@ ROUTE_BOOKING_JOURNEY_SQL = f"""
 WITH g AS (SELECT report_date, origin, destination, count(*) FILTER (WHERE event_name = 'view_search_results') AS n,
   {_stage('view_search_results')} AS search, {_stage('begin_checkout')} AS contact, {_stage('add_payment_info')} AS payment,
   {_stage('purchase')} AS purchase FROM {_ROUTE_SQL} GROUP BY 1, 2, 3)
-SELECT report_date, origin, destination, search, contact, payment, purchase, round(purchase / nullif(search, 0), 2) AS search_to_purchase
+SELECT report_date, origin, destination, search, contact, payment, purchase, {round_half_up_sql("purchase / nullif(search, 0)", 2)} AS search_to_purchase
 FROM g WHERE n > 0
 """
 
@@ -208,7 +209,7 @@ PAGE_SOURCE_ENGAGEMENT_SQL = f"""
 WITH g AS (SELECT date_trunc('month', report_date)::DATE AS month, path, {_SRC} AS source, sum(event_count) AS views,
   sum(active_users) AS active_users, sum(sessions) AS sessions, sum(engagement_duration) AS dur
   FROM {_CONTENT} WHERE event_name = 'page_view' GROUP BY 1, 2, 3),
-a AS (SELECT *, round(views / nullif(active_users, 0), 2) AS views_per_user, round(dur / nullif(sessions, 0))::BIGINT AS avg_seconds FROM g)
+a AS (SELECT *, {round_half_up_sql("views / nullif(active_users, 0)", 2)} AS views_per_user, round(dur / nullif(sessions, 0))::BIGINT AS avg_seconds FROM g)
 SELECT month, path, source, views, active_users, sessions, views_per_user, avg_seconds,
   CASE WHEN avg_seconds IS NOT NULL THEN (avg_seconds // 60)::VARCHAR || 'm ' || (avg_seconds % 60)::VARCHAR || 's' END AS engagement_text
 FROM a
