@@ -101,15 +101,19 @@ def overlap_window_reload(spark: SparkSession, folder: str, registry: DataFrame
     """Rows to re-read per incremental table: everything from ``overlap_days`` before the
     registry's last captured date.  Without a registry the last captured date is the
     table's own maximum (a restart re-reads the same window, and the keyed merge
-    downstream makes that harmless)."""
+    downstream makes that harmless).
+
+    The last captured date is fetched as one value from the small registry on purpose:
+    as a literal it becomes a pushed-down Parquet filter, so only the row groups of the
+    overlap window are read from a large table.  A joined value would scan it all."""
     reg = registry if registry is not None else ingest_registry_update(spark, folder)
     out = []
     for t, c, days in INCREMENTAL_TABLES:
         if t not in ("programme_items", "flight_legs"):
             continue
         df = read(spark, folder, t)
-        last = reg.filter(F.col("table_name") == t).select(F.max("last_captured")).scalar()
-        w = df.filter(F.col(c) >= F.date_sub(F.to_date(last), days).cast("timestamp"))
+        last = reg.filter(F.col("table_name") == t).agg(F.max("last_captured")).first()[0]
+        w = df.filter(F.col(c) >= F.date_sub(F.to_date(F.lit(last)), days).cast("timestamp"))
         out.append(w.select(F.lit(t).alias("table_name"), "id", F.col(c).alias("captured_ts")))
     from tarmac.functions.frames import union_all
     return union_all(out)
