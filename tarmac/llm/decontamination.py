@@ -65,11 +65,9 @@ class ItemIndex:
             for b, value in enumerate(int(self.prints[i]).to_bytes(8, "big")):
                 for near in (value, *(value ^ 1 << j for j in range(8))):
                     self.blocks[len(words), b, near].append(i)
-        self.known = {k: np.array(sorted(x), np.uint64) for k, x in self.sizes.items()}
-        self.seen = {}
-        for k, known in self.known.items():
-            self.seen[k] = np.zeros(1 << 20, bool)
-            self.seen[k][known >> np.uint64(44)] = True
+        self.seen = {k: np.zeros(1 << 20, bool) for k in self.sizes}  # by the leading 20 bits of the hash
+        for k, known in self.sizes.items():
+            self.seen[k][[h >> 44 for h in known]] = True
 
     def near(self, size: int, fingerprint: int) -> set[int]:
         """Items of ``size`` words within the radius."""
@@ -79,13 +77,11 @@ class ItemIndex:
     def matches(self, text: bytes, least: float) -> dict[int, tuple[float, int, int]]:
         """Similarity, first word and words of the best window for each item found in ``text``."""
         words, best = words_of(text), {}
-        for k, known in self.known.items():
+        for k, known in self.sizes.items():
             hashes = shingle_hashes(words, k)
-            hits = np.flatnonzero(self.seen[k][hashes >> np.uint64(44)])
-            hits = hits[np.isin(hashes[hits], known)]
             starts = defaultdict(set)
-            for p in hits.tolist():
-                for size in self.sizes[k][int(hashes[p])]:
+            for p in np.flatnonzero(self.seen[k][hashes >> np.uint64(44)]).tolist():
+                for size in known.get(int(hashes[p]), ()):
                     starts[size].update(range(max(0, p + k - size), min(p, max(0, len(words) - size)) + 1))
             for size, at in starts.items():
                 at, n = np.array(sorted(at)), min(size, len(words))

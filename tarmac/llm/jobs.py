@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (decontamination, license_scan, near_duplicates, packing, personal_data, quality_rules, secrets,
-                        sharding, toxicity)
+from tarmac.llm import (decontamination, license_scan, near_duplicates, packing, personal_data, quality_rules,
+                        repeated_text, secrets, sharding, toxicity)
 from tarmac.llm.common import span_text
 
 #: The packing jobs' tokenizer, below the folder TOKENIZER_DIR, and the id that ends a document.
@@ -61,6 +61,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return span_digest(secrets.secrets(table(spark, folder, "documents")), ["assign", "access", "hex"], by_kind=False)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes that an earlier one has."""
+    found = repeated_text.without_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in documents."""
     return license_scan.license_notices(table(spark, folder, "documents"))

@@ -19,8 +19,8 @@ from tarmac.functions.frames import cut_lineage
 
 #: Rests up to 1/16 of the capacity aren't cut further; from 1/64 on, any that fit go together.
 UNCUT, SMALL = 16, 64
-#: Words whose ids a worker remembers.
-KNOWN_WORDS = 600_000
+#: Words whose ids a worker remembers, and texts whose new words it tokenises together.
+KNOWN_WORDS, TEXTS = 1_000_000, 200
 #: Workers whose unfilled sequences are merged by one task.
 MERGED_WORKERS = 64
 PIECE = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
@@ -47,14 +47,14 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         out = []
-        for text in texts:
-            words = text.split()
-            if new := set(words).difference(self.known):
-                if len(self.known) > KNOWN_WORDS:
-                    self.known.clear()
-                    new = set(words)
+        for i in range(0, len(texts), TEXTS):
+            words = [t.split() for t in texts[i:i + TEXTS]]
+            if new := set().union(*words).difference(self.known):
                 self.learn(list(new))
-            out.append(b"".join(map(self.known.__getitem__, words)))
+            out += [b"".join(map(self.known.__getitem__, w)) for w in words]
+            if len(self.known) > KNOWN_WORDS:
+                for w in new:
+                    del self.known[w]
         return out
 
 
