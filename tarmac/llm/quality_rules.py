@@ -14,43 +14,39 @@ from tarmac.functions.frames import cut_lineage
 from tarmac.llm.common import SPACE, WORD
 
 
-def repeated_words(words):
-    """Words that lie in a window of three words found twice or more in ``words``."""
-    # windows as (hash, place), sorted: equal windows are neighbours
-    windows = F.slice(F.transform(words, lambda w, i: F.struct(
-        F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))), 1, F.greatest(F.size(words) - 2, F.lit(0)))
-
+def repeated_places(windows):
+    """Places of the values that ``windows`` holds twice or more, in order."""
     def places(ordered):
         again = F.transform(ordered, lambda s, i: F.when(
             (s["h"] == F.get(ordered, i - 1)["h"]) | (s["h"] == F.get(ordered, i + 1)["h"]), s["i"]))
-        return F.sort_array(F.array_compact(again))
-
-    def covered(at):
-        return F.aggregate(F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3)))),
-                           F.lit(0), lambda a, b: a + b)
-    return windows, places, covered
+        return F.array_compact(again)
+    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    # one pass through a nested array gives the sorted one a name
+    found = F.flatten(F.transform(F.array(placed), places))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(found))
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and
-    ``lines`` (hash and words of each normalised line that has a word)."""
+    ``lines`` (hash and words of each line that has a word; case and blanks don't count)."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    windows, places, covered = repeated_words(F.col("_words"))
-    line_words = lambda s: F.size(F.array_remove(F.split(s, SPACE + "+"), ""))
-    plain = lambda s: F.trim(F.regexp_replace(F.regexp_replace(F.lower(s), "[0-9]", "0"), SPACE + "+", " "))
+    words_of = lambda s: F.array_remove(F.split(s, SPACE + "+"), "")
+    window = lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2))
+    covered = F.aggregate(F.transform("_places", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("_places", i + 1) - p, F.lit(3)))),
+                          F.lit(0), lambda a, b: a + b)
     return (docs
-            .withColumn("_words", F.array_remove(F.split(text, SPACE + "+"), ""))
+            .withColumn("_words", words_of(text))
             .withColumn("_lines", F.filter(F.split(text, "\n"), lambda s: s.rlike(WORD)))
-            .withColumn("_windows", F.sort_array(windows))
-            .withColumn("_places", places(F.col("_windows")))
+            .withColumn("_windows", F.slice(F.transform("_words", window), 1, F.greatest(F.size("_words") - 2, F.lit(0))))
+            .withColumn("_places", repeated_places(F.col("_windows")))
             .withColumns({
                 "n_words": F.size("_words").cast("long"),
                 "word_chars": F.aggregate("_words", F.lit(0).cast("long"), lambda a, w: a + F.length(w)),
                 "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-                "n_repeat_words": covered(F.col("_places")).cast("long"),
-                "lines": F.transform("_lines", lambda s: F.struct(
-                    F.xxhash64(plain(s)).alias("line"), line_words(s).alias("words")))})
+                "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
+                "lines": F.transform(F.transform("_lines", lambda s: words_of(F.lower(s))),
+                                     lambda w: F.struct(F.xxhash64(w).alias("line"), F.size(w).alias("words")))})
             .drop("_words", "_lines", "_windows", "_places"))
 
 
