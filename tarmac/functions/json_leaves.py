@@ -17,18 +17,28 @@ from pyspark.sql import functions as F
 LEAF_TYPE = "array<struct<path:string,value:string>>"
 
 
+def _not_json(constant):
+    raise ValueError(f"{constant} isn't JSON")
+
+
+def _text(value):
+    """Lone surrogates, which no UTF-8 text can hold, become question marks."""
+    return str(value).encode("utf-8", "replace").decode("utf-8")
+
+
 def _leaves(doc):
     if doc is None:
         return []
     try:
         # Keep numbers exactly as written in the document.
-        root = json.loads(doc, parse_float=str, parse_int=str)
-    except (ValueError, TypeError):
+        root = json.loads(doc, parse_float=str, parse_int=str, parse_constant=_not_json)
+    except (ValueError, TypeError, RecursionError):
         return []
     out = []
     stack = [("", root)]
     while stack:
         path, node = stack.pop()
+        path = _text(path)
         if isinstance(node, dict):
             for k, v in reversed(list(node.items())):
                 stack.append((f"{path}.{k}" if path else str(k), v))
@@ -40,7 +50,7 @@ def _leaves(doc):
         elif isinstance(node, bool):
             out.append({"path": path, "value": "true" if node else "false"})
         else:
-            out.append({"path": path, "value": str(node)})
+            out.append({"path": path, "value": _text(node)})
     return out
 
 

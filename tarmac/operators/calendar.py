@@ -54,7 +54,7 @@ def event_status(cal: DataFrame, reach: int = 2, minor=("Local Fair",)) -> DataF
 
 
 # Festival windows: (festival, days before, days after) around each festival day.
-FESTIVAL_WINDOWS = (("Harvest Moon Fest", 5, 10), ("Lantern Night", 10, 7))
+FESTIVAL_WINDOWS = (("Harvest Moon Fest", 10, 5), ("Lantern Night", 7, 10))
 
 
 def festival_windows(cal: DataFrame, windows=FESTIVAL_WINDOWS) -> DataFrame:

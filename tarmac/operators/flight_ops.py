@@ -182,9 +182,9 @@ def training_renewal(leaves: DataFrame) -> DataFrame:
 
 
 def training_follow_on(leaves: DataFrame) -> DataFrame:
-    """For trainings held in several phases (same employee, category and expiry, several
-    start days), the next training of the same category after the phase's first start,
-    and whether it started before, on or after the phase's expiry.
+    """For trainings held in several phases (same employee and category, several start days),
+    the next phase after each one's start, and whether it started before, on or after the
+    expiry of the one before.
 
     The next training is found with a window (lead over the employee x category timeline)
     instead of pairing every training with every later one.
@@ -194,6 +194,8 @@ def training_follow_on(leaves: DataFrame) -> DataFrame:
     ph = tr.groupBy(*phase_keys).agg(F.countDistinct("start_date").alias("phases"),
                                      F.min("start_date").alias("first_start"), F.max("end_date").alias("last_end"),
                                      F.min("leave_id").alias("leave_id"))
+    whole = Window.partitionBy("employee_id", "category_id")
+    ph = ph.withColumn("phases", F.sum("phases").over(whole))
     ph = ph.withColumn("phase_kind", F.when(F.col("phases") > 1, "Multiple").otherwise("Single"))
     w = Window.partitionBy("employee_id", "category_id").orderBy("first_start", "leave_id")
     ph = (ph.withColumn("next_start", F.lead("first_start").over(w))

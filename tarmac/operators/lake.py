@@ -4,6 +4,8 @@ keyed SCD1 merge, upsert, overlap windows, the ingest registry and table profili
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,7 +89,10 @@ def scd1_merge(incoming: DataFrame, existing: DataFrame, keys, order_col: str =
         inc = inc.dropDuplicates(keys)
     e = existing.select(*keys, *[F.col(c).alias(f"_e_{c}") for c in cols if c not in keys], F.lit(True).alias("_in_e"))
     i = inc.select(*keys, *[F.col(c).alias(f"_i_{c}") for c in cols if c not in keys], F.lit(True).alias("_in_i"))
-    j = e.join(i, keys, "full_outer")
+    e = e.withColumnsRenamed({k: f"_e_{k}" for k in keys})
+    i = i.withColumnsRenamed({k: f"_i_{k}" for k in keys})
+    # null key parts match each other, so a rerun finds the rows it stored
+    j = e.join(i, reduce(and_, [F.col(f"_e_{k}").eqNullSafe(F.col(f"_i_{k}")) for k in keys]), "full_outer")
     same = F.lit(True)
     for c in cols:
         if c not in keys:
@@ -96,7 +101,7 @@ def scd1_merge(incoming: DataFrame, existing: DataFrame, keys, order_col: str =
             .when(same, "unchanged").otherwise("updated"))
     j = j.withColumn("change_kind", kind)
     take_i = F.col("change_kind").isin("new", "updated")
-    out = [F.col(c) for c in keys] + [F.when(take_i, F.col(f"_i_{c}")).otherwise(F.col(f"_e_{c}")).alias(c)
+    out = [F.coalesce(f"_e_{k}", f"_i_{k}").alias(k) for k in keys] + [F.when(take_i, F.col(f"_i_{c}")).otherwise(F.col(f"_e_{c}")).alias(c)
                                       for c in cols if c not in keys]
     return j.select(*out, "change_kind").select(*cols, "change_kind")
 
@@ -108,9 +113,10 @@ def upsert(source: DataFrame, target: DataFrame | None, match_cols) -> DataFrame
     if target is None:
         return source
     cols = target.columns
-    s = source.select(*cols).withColumn("_src", F.lit(True))
-    j = target.join(s.select(*match_cols, "_src"), match_cols, "left_anti")
-    return j.unionByName(s.drop("_src"))
+    s = source.select(*cols)
+    matched = s.select(*[F.col(k).alias(f"_s_{k}") for k in match_cols])
+    kept = target.join(matched, reduce(and_, [target[k].eqNullSafe(matched[f"_s_{k}"]) for k in match_cols]), "left_anti")
+    return kept.unionByName(s)
 
 
 def overlap_window(df: DataFrame, ts_col: str, last_captured, days: int) -> DataFrame:

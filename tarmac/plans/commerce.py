@@ -149,6 +149,12 @@ SELECT agency_name, CASE WHEN agency_name LIKE '% SUB' THEN g0 || ' SUB' ELSE g0
 """
 
 
+def _example_rates(spark: SparkSession) -> DataFrame:
+    """Illustrative commission percentages; pass the contract's rates in production."""
+    return spark.createDataFrame([("PAYGATE", 1.5), ("CARDPAY", 2.0), ("CARDPAY SUB", 2.5)],
+                                 "gateways string, commission double")
+
+
 def gateway_commission(spark: SparkSession, folder: str, rates: DataFrame | None = None) -> DataFrame:
     """Net revenue per booking, sector, currency, class and gateway after the gateway's
     commission percentage, keeping the pre-commission value.
@@ -162,10 +168,7 @@ def gateway_commission(spark: SparkSession, folder: str, rates: DataFrame | None
            + F.coalesce("child_discount", F.lit(0.0)))
     g = t.groupBy("flight_booking_id", "sector", "currency", "class_id", "gateway").agg(
         round2(F.sum("netfare") - F.sum(ded)).alias("net_revenue"))
-    if rates is None:
-        rates = spark.createDataFrame([("PAYGATE", 1.5), ("CARDPAY", 2.0), ("CARDPAY SUB", 2.5)],
-                                      "gateways string, commission double")
-    return sales.apply_commission(g, rates).select(
+    return sales.apply_commission(g, rates or _example_rates(spark)).select(
         "flight_booking_id", "sector", "currency", "class_id", "gateway", "commission_pct", "pre_commission",
         "after_commission")
 
@@ -177,16 +180,16 @@ def nationality_country_name(spark: SparkSession, folder: str) -> DataFrame:
                                    sales.country_lookup(spark))
 
 
-def sales_overview_mart(spark: SparkSession, folder: str) -> DataFrame:
+def sales_overview_mart(spark: SparkSession, folder: str, rates: DataFrame | None = None) -> DataFrame:
     """Ticket-level sales mart: tickets with consolidated booking attributes (test bookings
-    excluded inside the join), home-currency amount, passenger country, gateway, gender,
-    return flag and lead time."""
+    excluded inside the join), home-currency amount, passenger country, gateway with its
+    commission percentage and the amount after it, gender, return flag and lead time."""
     tickets = read(spark, folder, "tickets")
     bookings = read(spark, folder, "bookings")
     s = sales.combine_sales(tickets, bookings)
     s = sales.normalise_currency(s)
     s = s.withColumn("gateway", sales.gateway_name()).withColumn("gender", sales.gender_from_title())
-    s = s.withColumn("device", device("booking_type"))
+    s = sales.apply_commission(s.withColumn("device", device("booking_type")), rates or _example_rates(spark), amount="amount")
     names = sales.country_lookup(spark)
     code = F.upper(F.trim("nationality"))
     s = s.join(F.broadcast(names), code == F.col("code"), "left")
@@ -199,7 +202,7 @@ def sales_overview_mart(spark: SparkSession, folder: str) -> DataFrame:
     s = s.withColumn("departure", dep).withColumn("lead_hours", hours).withColumn(
         "lead_days", F.round(F.col("lead_hours") / 24.0, 2))
     return s.select("id", "flight_booking_id", "ticket_no", "sector", "class_id", "currency", "netfare",
-                    "currency_out", "amount", "gateway", "gender", "passenger_country", "device", "booking_country",
+                    "currency_out", "amount", "gateway", "commission_pct", "after_commission", "gender", "passenger_country", "device", "booking_country",
                     "return_ticket", "booked_at", "departure", "lead_hours", "lead_days")
 
 

@@ -82,7 +82,7 @@ INCREMENTAL_TABLES = (("bookings", "created_at", 7), ("tickets", "created_at", 7
 def ingest_registry_update(spark: SparkSession, folder: str, registry: DataFrame | None = None) -> DataFrame:
     """Registry rows for this run: per processed table the last captured timestamp, the
     rows seen and the distinct keys, stamped with the run time; rows of other tables in an
-    existing ``registry`` are kept."""
+    existing ``registry`` stay, and those replaced are kept as history (``is_current`` false)."""
     run_at = dt.datetime.now(dt.timezone.utc)
     infos = []
     for t, c, days in INCREMENTAL_TABLES:
@@ -93,8 +93,11 @@ def ingest_registry_update(spark: SparkSession, folder: str, registry: DataFrame
             "last_captured", "row_count", "distinct_ids", F.lit(run_at).cast("timestamp").alias("run_at")))
     from tarmac.functions.frames import union_all
     run = union_all(infos)
-    reg, _history = lake.update_registry(registry, run)
-    return reg
+    current, replaced = lake.update_registry(registry.filter("is_current").drop("is_current") if registry else None, run)
+    current = current.withColumn("is_current", F.lit(True))
+    if registry is None:
+        return current
+    return current.unionByName(replaced.withColumn("is_current", F.lit(False))).unionByName(registry.filter("not is_current"))
 
 
 def overlap_window_reload(spark: SparkSession, folder: str, registry: DataFrame | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.frames import with_scalar
@@ -390,3 +390,88 @@ def maintenance_inspection_status(spark: SparkSession, folder: str, frequency_ho
     due = (F.floor(F.col("current_value") / F.col("frequency")) + 1) * F.col("frequency")
     u = u.withColumn("due_value", due).withColumn("remaining", F.round(F.col("due_value") - F.col("current_value"), 2))
     return u.withColumn("status", F.when(F.col("remaining") <= 0.1 * F.col("frequency"), "Due Soon").otherwise("OK"))
+
+
+def flight_delay_remarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs of the delay report with the remarks of their programmed slot and of each
+    operations-control item that belongs to it."""
+    items = fo.current_items(read(spark, folder, "programme_items"))
+    slot = items.select(F.col("id").alias("programme_item_id"), F.col("remarks").alias("programmed_remarks"))
+    control = items.filter("item_type = 'occ'").select(F.col("parent_id").alias("programme_item_id"), F.col("id").alias("occ_item_id"),
+                                                       F.col("remarks").alias("occ_remarks"))
+    legs = flight_delay_report(spark, folder)
+    return legs.join(slot, "programme_item_id", "left").join(control, "programme_item_id", "left").select(
+        "leg_id", "occ_item_id", "programme_item_id", "flight_number", "sector_pair", "flight_date", "dep_diff", "arr_diff",
+        "dep_status", "delay_range", "programmed_remarks", "occ_remarks")
+
+
+FLIGHT_DELAY_REMARKS_SQL = f"""
+SELECT leg_id, o.id AS occ_item_id, programme_item_id, d.flight_number, d.sector_pair, d.flight_date, dep_diff, arr_diff, dep_status,
+  delay_range, p.remarks AS programmed_remarks, o.remarks AS occ_remarks
+FROM ({FLIGHT_DELAY_REPORT_SQL}) d LEFT JOIN {_CURRENT_SQL} p ON p.id = programme_item_id
+LEFT JOIN (SELECT * FROM {_CURRENT_SQL} WHERE item_type = 'occ') o ON o.parent_id = programme_item_id
+"""
+
+
+def leave_type_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Leave and training types that were taken at least once, as their source systems define them."""
+    taken = read(spark, folder, "crew_leaves").filter("start_date <= end_date").select("absence_type", "category_id")
+    personal = F.lower("absence_type").contains("leave")
+    return read(spark, folder, "leave_types").join(taken, ["absence_type", "category_id"], "left_semi").select(
+        "id", "source_system", "absence_type", "category_id", "name",
+        F.when(personal, "Personal").otherwise("Professional").alias("absence_category"))
+
+
+LEAVE_TYPE_USAGE_SQL = """
+SELECT id, source_system, absence_type, category_id, name,
+  CASE WHEN lower(absence_type) LIKE '%leave%' THEN 'Personal' ELSE 'Professional' END AS absence_category
+FROM leave_types t WHERE EXISTS (SELECT 1 FROM crew_leaves l WHERE l.start_date <= l.end_date AND l.absence_type = t.absence_type
+                                 AND l.category_id = t.category_id)
+"""
+
+
+def training_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Start dates of each training category with the start before it among all trainings.
+
+    The window runs over distinct days and categories, whose number the calendar bounds."""
+    trainings, _ = fo.trainings_and_leaves(read(spark, folder, "crew_leaves"))
+    starts = trainings.select("category_id", "start_date").distinct()
+    return starts.withColumn("last_training_date", F.lag("start_date").over(Window.orderBy("start_date", "category_id")))
+
+
+TRAINING_FREQUENCY_SQL = """
+SELECT category_id, start_date, lag(start_date) OVER (ORDER BY start_date, category_id NULLS FIRST) AS last_training_date
+FROM (SELECT DISTINCT category_id, start_date FROM crew_leaves WHERE absence_type = 'training' AND start_date <= end_date)
+"""
+
+
+def absence_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees with duty during their own leave: how often, why and how recently, beside the
+    absence types they never took."""
+    conflicts = leave_flight_conflicts(spark, folder)
+    category = F.when(F.lower("absence_type").contains("leave"), "Personal").otherwise("Professional")
+    kinds = conflicts.groupBy("employee_id").agg(F.array_join(F.sort_array(F.collect_set(category)), ", ").alias("absence_categories"))
+    return fo.conflict_summary(conflicts).join(kinds, "employee_id").join(absent_leave_combinations(spark, folder), "employee_id").select(
+        "employee_id", "conflict_days", "last_conflict", "absence_categories", "reasons", "missing_count", "missing_types")
+
+
+ABSENCE_SUMMARY_SQL = f"""
+SELECT employee_id, conflict_days, last_conflict, absence_categories, reasons, missing_count, missing_types
+FROM ({LEAVE_DEVIATION_SUMMARY_SQL}) JOIN ({ABSENT_LEAVE_COMBINATIONS_SQL}) USING (employee_id)
+JOIN (SELECT employee_id, array_to_string(list_sort(list_distinct(list(
+        CASE WHEN lower(absence_type) LIKE '%leave%' THEN 'Personal' ELSE 'Professional' END))), ', ') AS absence_categories
+      FROM {_CONFLICTS_SQL} GROUP BY employee_id) USING (employee_id)
+"""
+
+
+def recent_work_orders(spark: SparkSession, folder: str, since: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Work orders from ``since`` (UTC) on, without deleted ones."""
+    live = F.lower(F.trim("is_deleted")) == "false"
+    return read(spark, folder, "work_orders").filter((F.col("work_order_date") >= F.lit(since).cast("timestamp")) & live).select(
+        "id", "work_order_no", "work_order_date", "work_order_text", "aircraft_reg", "model_name", "job_type", "completed_at", "is_closed")
+
+
+RECENT_WORK_ORDERS_SQL = """
+SELECT id, work_order_no, work_order_date, work_order_text, aircraft_reg, model_name, job_type, completed_at, is_closed
+FROM work_orders WHERE work_order_date >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND lower(trim(is_deleted)) = 'false'
+"""

@@ -41,10 +41,10 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint folder, never a machine-local temporary folder.
     """
     sc = spark.sparkContext
+    # the configured folder itself: Spark's own checkpoint folder below it is new in each session
     value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
         value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tarmac_checkpoints"
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(value)
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(value)
-    return sc.getCheckpointDir().rstrip("/")
+    return value.rstrip("/")

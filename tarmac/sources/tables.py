@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 SOURCE_TABLES = (
     "app_users", "bookings", "booking_details", "payments", "tickets", "flight_legs",
     "programme_items", "crew_leaves", "airline_pax", "web_report_rows", "ad_insights",
-    "festival_calendar",
+    "festival_calendar", "work_orders", "leave_types",
 )
 
 

@@ -6,11 +6,10 @@ sink live under the shared folder (``tarmac.session.shared_dir``) in a place der
 the job and source, so running the job again resumes from the checkpoint instead of
 starting over.
 
-Two patterns:
+Rows count whenever they arrive:
 
-* **Bounded lateness, native state** (ticket de-duplication): ``withWatermark`` +
-  ``dropDuplicatesWithinWatermark`` with a file sink, exactly-once by the sink's commit log.
-* **Unbounded lateness, exact counts** (windowed demand and revenue): each micro-batch,
+* **Appends** (ticket de-duplication) compare each micro-batch with the stored days it touches.
+* **Exact counts** (windowed demand and revenue): each micro-batch,
   inside ``foreachBatch``, drops ids already seen in earlier batches (anti join against the
   seen-id store), records its new ids under its batch number and appends its window count
   deltas under the same number.  A replayed batch overwrites only its own folders, so
@@ -24,6 +23,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.functions.frames import latest_by
 from tarmac.session import shared_dir
@@ -127,18 +127,30 @@ FROM (SELECT DISTINCT * FROM tickets) GROUP BY 1, 2
 TICKET_COLS = ("id", "flight_booking_id", "ticket_no", "sector", "netfare", "created_at")
 
 
-def stream_ticket_dedup_append(spark: SparkSession, folder: str, watermark: str = "1 day",
-                               max_files: int | None = None) -> DataFrame:
-    """Tickets appended from a stream, re-delivered copies of an id dropped within the
-    watermark; the file sink's commit log makes a restart append nothing twice."""
+def stream_ticket_dedup_append(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Tickets appended from a stream, each id once, however late it or a copy of it arrives.
+
+    Copies share their creation time, so a batch is compared only with the stored days it has
+    tickets of.  Each batch has its own folder, which a replay overwrites."""
     src = source_glob(folder, "tickets")
     base = run_dir(spark, "ticket_dedup", src)
     s = read_stream(spark, src, max_files).select(*TICKET_COLS)
-    d = s.withWatermark("created_at", watermark).dropDuplicatesWithinWatermark(["id"])
-    q = (d.writeStream.format("parquet").option("path", f"{base}/sink")
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    sink = f"{base}/sink"
+    reader = spark.read.schema(T.StructType([*s.schema, T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())]))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(F.to_date("created_at"), F.lit("1970-01-01").cast("date"))
+        rows = batch.dropDuplicates(["id"]).withColumn("day", day)
+        if _exists(spark, sink):
+            days = [r[0] for r in rows.select("day").distinct().collect()]
+            stored = reader.option("basePath", sink).parquet(sink).filter(F.col("day").isin(days) & (F.col("batch") < batch_id))
+            rows = rows.join(stored.select("id"), "id", "left_anti")
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{sink}/batch={batch_id}")
+
+    q = (s.writeStream.foreachBatch(append).option("checkpointLocation", f"{base}/checkpoint")
+         .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/sink").select(*TICKET_COLS)
+    return reader.option("basePath", sink).parquet(sink).select(*TICKET_COLS)
 
 
 STREAM_TICKET_DEDUP_APPEND_SQL = """

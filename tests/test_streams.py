@@ -38,6 +38,7 @@ def _split_out_of_order(spark, folder, table, ts, tmp):
 
 @pytest.mark.parametrize("name,table,ts", [("streaming_sector_demand", "booking_details", "created_at"),
                                            ("streaming_hourly_sector_revenue", "tickets", "created_at"),
+                                           ("stream_ticket_dedup_append", "tickets", "created_at"),
                                            ("stream_programme_upsert", "programme_items", "updated_at")])
 def test_late_files_counted(spark, name, table, ts):
     folder = data_dir("sf0.001")
