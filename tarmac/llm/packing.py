@@ -20,7 +20,11 @@ from tarmac.functions.frames import cut_lineage
 #: Rests up to 1/16 of the capacity aren't cut further; from 1/64 on, any that fit go together.
 UNCUT, SMALL = 16, 64
 #: Words whose ids a worker remembers, and texts whose new words it tokenises together.
-KNOWN_WORDS, TEXTS = 1_000_000, 200
+KNOWN_WORDS, TEXTS = 1_500_000, 200
+#: Bytes by what they stand for: a letter or digit, a blank, a stop or comma, another mark.
+SHAPE = bytes(97 if b >= 128 or chr(b).isalnum() else 32 if chr(b).isspace() else 46 if chr(b) in ".," else 35 for b in range(256))
+#: ASCII, and the two bytes of letters from À to ÿ.
+WESTERN = bytes([*range(128), 0xC3, *range(0x80, 0xC0)])
 #: Workers whose unfilled sequences are merged by one task.
 MERGED_WORKERS = 64
 PIECE = pa.schema([("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
@@ -35,6 +39,19 @@ class WordTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        ids = lambda *texts: [i for t in texts for i in self.tokenizer.encode(t, add_special_tokens=False).ids]
+        self.folds = ids("Ab, cÉ. x") == ids("ab", ",", "cÉ", ".", "x")
+
+    def words(self, text: bytes) -> list[bytes]:
+        """The words of ``text``.  If the tokenizer ignores case and parts marks from words, so does
+        this where it is safe: fewer different words are left to tokenise."""
+        shape = text.translate(SHAPE) + b" "
+        if (self.folds and b"#. " not in shape and b".. " not in shape and b"<|" not in text and not text.translate(None, WESTERN)
+                and b"\xc3\x97" not in text and b"\xc3\xb7" not in text):
+            text = text.lower()
+            for end in (b". ", b", ", b".\n", b",\n"):
+                text = text.replace(end, b" " + end)
+        return text.split()
 
     def learn(self, words: list[bytes]) -> None:
         texts = [w.decode("utf-8", "replace") for w in words]
@@ -48,7 +65,7 @@ class WordTokenizer:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         out = []
         for i in range(0, len(texts), TEXTS):
-            words = [t.split() for t in texts[i:i + TEXTS]]
+            words = [self.words(t) for t in texts[i:i + TEXTS]]
             if new := set().union(*words).difference(self.known):
                 self.learn(list(new))
             out += [b"".join(map(self.known.__getitem__, w)) for w in words]
