@@ -117,6 +117,33 @@ def test_repeated_passages_go_from_all_but_the_first_document(spark):
         assert (r["n_bytes"], r["n_removed"], r["n_spans"]) == (len(t), len(gone), sum(p - 1 not in gone for p in gone))
 
 
+def test_repeated_passages_in_runs_of_one_byte_and_over_cuts(monkeypatch):
+    rng = random.Random(11)
+    shared = ["x" * 130, "\0" * 90, "ab" * 50, prose(rng, 30)]
+    texts = [" ".join(rng.choice([*shared, prose(rng, 4)])[rng.randint(0, 20):] for _ in range(rng.randint(0, 5))).encode() for _ in range(120)]
+    first = {}
+    for i, t in enumerate(texts):
+        for p in range(len(t) - 49):
+            first.setdefault(t[p:p + 50], i)
+    monkeypatch.setattr(repeated_text, "PIECE_BYTES", 64)
+    ids, parts, groups = np.arange(len(texts)), defaultdict(list), [slice(0, 40), slice(40, 41), slice(41, 120)]
+    for g in groups:
+        for r in repeated_text.census(texts[g], ids[g], ids[g], 50, 3):
+            parts[r["part"]].append(r)
+    anchors = np.concatenate([repeated_text.shared_anchors(p)["value"].to_numpy() for p in parts.values()])
+    parts.clear()
+    for g in groups:
+        for r in repeated_text.sorted_runs(texts[g], ids[g], ids[g], anchors, 50, 3):
+            parts[r["part"]].append(r)
+    found = defaultdict(list)
+    for p in parts.values():
+        for r in repeated_text.merge_part(p, 50).to_pylist():
+            found[r["id"]].append(r["value"])
+    for i, t in enumerate(texts):
+        gone = {p + k for p in range(len(t) - 49) if first[t[p:p + 50]] < i for k in range(50)}
+        assert set(np.flatnonzero(repeated_text.covered(np.array(found[i], np.int64), len(t))).tolist()) == gone
+
+
 def test_license_notices_are_found_across_line_breaks(spark):
     rng = random.Random(6)
     texts = [prose(rng, 200) + "\n// " + t.replace(" ", "\n// ", 3) + ". " + prose(rng, 100) for t in license_scan.NOTICES.values()]
