@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import title_words
+from tarmac.functions.columns import safe_ratio, title_words
+from tarmac.functions.frames import join_on_keys
 from tarmac.functions.json_leaves import leaves_of
 
 PARENT_ATTRS = ("date_start", "campaign_id", "adset_id", "ad_id", "publisher_platform", "platform_position", "gender",
@@ -143,3 +144,17 @@ def recall_by_demographic(ins: DataFrame) -> DataFrame:
         F.sum("reach").alias("reach"), F.sum("estimated_ad_recallers").alias("recallers"))
     return d.withColumn("recall_rate", F.round(F.try_divide(F.col("recallers").cast("double"),
                                                             F.nullif(F.col("reach"), F.lit(0))), 4))
+
+
+def awareness_by_placement(ins: DataFrame, awareness: str = "OUTCOME_AWARENESS") -> DataFrame:
+    """Action counts per day, ad, objective and placement, with the reach of the placement and, for
+    awareness ads, the people estimated to recall the ad."""
+    keys = ["date_start", "ad_id", "objective", "platform", "position"]
+    p = placements(ins).withColumn("platform", F.lower("publisher_platform")).withColumn("position", F.lower("platform_position"))
+    name = F.initcap(F.translate("_a.action_type", "_", " "))
+    actions = p.select(*keys, F.explode("actions").alias("_a")).groupBy(*keys, name.alias("action")).agg(
+        F.sum(F.col("_a.value").try_cast("bigint")).alias("value"))
+    people = p.groupBy(*keys).agg(F.sum("reach").alias("reach"), F.sum("estimated_ad_recallers").alias("_recallers"))
+    return (join_on_keys(actions, people, keys)
+            .withColumn("recallers", F.when(F.col("objective") == awareness, F.col("_recallers"))).drop("_recallers")
+            .withColumn("recall_rate", safe_ratio("recallers", "reach", 4)))

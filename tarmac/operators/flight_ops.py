@@ -3,6 +3,8 @@ plan versus flown, delays, crew conflicts with leave, leave days and training re
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -152,7 +154,7 @@ def trainings_and_leaves(leaves: DataFrame, training_type: str = "training"):
 
 
 def training_rest(leaves: DataFrame) -> DataFrame:
-    """For each training, the leave ending the day before it and the leave starting the day
+    """The trainings, each with the leave ending the day before it and the leave starting the day
     after it (smallest id), with inclusive lengths."""
     tr, lv = trainings_and_leaves(leaves)
     days = F.datediff("end_date", "start_date") + 1
@@ -160,10 +162,10 @@ def training_rest(leaves: DataFrame) -> DataFrame:
         F.min(F.struct(F.col("leave_id"), days.alias("n"))).alias("_b"))
     after = lv.groupBy(F.col("employee_id").alias("_ae"), F.col("start_date").alias("_ad")).agg(
         F.min(F.struct(F.col("leave_id"), days.alias("n"))).alias("_a"))
-    t = tr.select("leave_id", "employee_id", "start_date", "end_date", days.alias("training_days"))
+    t = tr.withColumn("training_days", days.cast("int"))
     t = t.join(before, (F.col("employee_id") == F.col("_be")) & (F.col("_bd") == F.date_sub("start_date", 1)), "left")
     t = t.join(after, (F.col("employee_id") == F.col("_ae")) & (F.col("_ad") == F.date_add("end_date", 1)), "left")
-    return t.select("leave_id", "employee_id", F.col("training_days").cast("int"),
+    return t.select(*tr.columns, "training_days",
                     F.col("_b.leave_id").alias("leave_before_id"), F.col("_b.n").cast("int").alias("leave_before_days"),
                     F.col("_a.leave_id").alias("leave_after_id"), F.col("_a.n").cast("int").alias("leave_after_days"))
 
@@ -220,3 +222,20 @@ def clearance_levels(crew: DataFrame, legs: DataFrame) -> DataFrame:
     lvl = (F.when(F.col("sectors") == F.col("_total"), "All").when(F.col("sectors") >= 3, "Three")
            .when(F.col("sectors") == 2, "Two").when(F.col("sectors") == 1, "One").otherwise("None"))
     return g.withColumn("clearance_level", lvl).drop("_total")
+
+
+def training_plan(leaves: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each training with the leave around it and each later training of the same employee and
+    category, whether that came before or after expiry, and by how many days."""
+    t = training_rest(leaves)
+    later = trainings_and_leaves(leaves)[0].select(
+        F.col("employee_id").alias("_e"), F.col("category_id").alias("_c"), F.col("leave_id").alias("followed_by_id"), F.col("start_date").alias("_next"))
+    same = (F.col("employee_id") == F.col("_e")) & (F.col("category_id") == F.col("_c"))
+    t = t.join(later, same & (F.col("followed_by_id") > F.col("leave_id")) & (F.col("_next") > F.col("start_date")), "left")
+    expiry, following = F.col("expire_date"), F.col("_next")
+    timing = (F.when(expiry > following, "Earlier").when(expiry == following, "SameDay").when(expiry < following, "Later")
+              .otherwise("Not Occured Yet"))
+    label = (F.when(expiry.isNull(), None).when(following.isNotNull(), F.concat(F.lit("Days "), timing))
+             .when(expiry > F.lit(as_of), "Days Remaining").otherwise("Days Exceed"))
+    return (t.withColumn("timing", timing).withColumn("due_label", label)
+            .withColumn("due_days", F.abs(F.datediff(expiry, F.coalesce(following, F.lit(as_of))))))

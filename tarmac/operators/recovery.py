@@ -128,3 +128,21 @@ def recovery_summary(matched: DataFrame) -> DataFrame:
         F.countDistinct("uid").alias("registered_users"),
         F.array_join(F.sort_array(F.collect_set("matched_rule")), ", ").alias("matched_rules"))
     return g.withColumn("recovery_rate", F.round(F.col("recovered_bookings") / F.col("failed_bookings"), 4))
+
+
+def with_account(bookings: DataFrame, users: DataFrame) -> DataFrame:
+    """Bookings with the account of their person: by user id, else the smallest id with the same
+    e-mail, else with the same contact.  A missing key gets a text of its own that matches nothing,
+    so guests are spread over all tasks."""
+    clean = lambda c: F.nullif(c, F.lit(""))
+    b = bookings.withColumn("email", clean(lower_trim("email"))).withColumn("contact", clean(F.trim("contact")))
+    u = users.select(F.col("id").alias("id"), clean(lower_trim("email")).alias("email"), clean(F.trim("contact")).alias("contact"))
+    keys = {"id": F.when(F.col("user_id") != 0, F.col("user_id").cast("string")), "email": F.col("email"), "contact": F.col("contact")}
+    for c, key in keys.items():
+        accounts = u.filter(F.col(c).isNotNull()).groupBy(F.col(c).cast("string").alias(f"_key_{c}")).agg(
+            F.min(F.struct("id", "email", "contact")).alias(f"_by_{c}"))
+        b = b.join(accounts, F.coalesce(key, F.concat(F.lit("\n"), F.col("id").cast("string"))) == F.col(f"_key_{c}"), "left")
+    account = F.coalesce("_by_id", "_by_email", "_by_contact")
+    known = F.coalesce(F.col("user_id") != 0, F.lit(False)) | F.col("email").isNotNull() | F.col("contact").isNotNull()
+    return (b.withColumn("traceable", known).withColumn("account_id", account["id"]).withColumn("account_email", account["email"])
+            .withColumn("account_contact", account["contact"]).drop(*[f"_{k}_{c}" for k in ("key", "by") for c in keys]))

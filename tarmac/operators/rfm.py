@@ -215,3 +215,27 @@ def sector_preference(rows: DataFrame) -> DataFrame:
     g = (g.withColumn("recent_rank", F.rank().over(w.orderBy(F.col("last_purchase").desc())))
          .withColumn("sectors", F.count(F.lit(1)).over(w)))
     return g.withColumn("sector_kind", F.when(F.col("sectors") == 1, "Single").otherwise("Multi"))
+
+
+def overall_score(scored: DataFrame, q: int = QUANTILES) -> DataFrame:
+    """Adds ``overall_score``: the customers of a currency in order of ``rfm_score``, then identifier,
+    cut into ``q`` bins of equal width (a single customer is in the middle one)."""
+    s = ordered_position(scored, ["currency"], ["rfm_score", "identifier"], with_size=True)
+    place = F.greatest(F.lit(1), F.expr(f"({q} * _pos + _n - 2) div nullif(_n - 1, 0)"))
+    return s.withColumn("overall_score", F.when(F.col("_n") == 1, (q + 1) // 2).otherwise(place).cast("int")).drop("_pos", "_n")
+
+
+def segment_sectors(preference: DataFrame, scored: DataFrame) -> DataFrame:
+    """Sector preferences with the customer's scores and segment, and the rank by purchases over
+    all currencies of the identifier."""
+    s = scored.select("identifier", "currency", "rfm_score", segment_category().alias("segment"))
+    w = Window.partitionBy("identifier").orderBy(F.col("purchases").desc())
+    kind = F.when(F.contains("identifier", F.lit("@")), "Email").otherwise("Contact")
+    return join_on_keys(preference, s, ["identifier", "currency"]).withColumn("frequent_rank", F.rank().over(w)).withColumn("identifier_kind", kind)
+
+
+def transaction_history(rows: DataFrame) -> DataFrame:
+    """One row per booking, sector and currency: who bought it, when, for how much and how many."""
+    return rows.groupBy("flight_booking_id", "sector", "currency").agg(
+        F.min("identifier").alias("identifier"), F.min("booking_date").alias("booked_on"),
+        round2(F.sum("netfare")).alias("revenue"), F.max("pax_no").cast("int").alias("passengers"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import ads
 from tarmac.plans import round_half_up_sql
+from tarmac.functions.frames import cut_lineage
+from tarmac.sources.sinks import publish_all
 from tarmac.sources.tables import read
 
 
@@ -179,3 +181,30 @@ WITH g AS (SELECT date_start, ad_id, lower(gender) AS gender, age, sum(reach)::B
   sum(estimated_ad_recallers)::BIGINT AS recallers FROM ad_insights WHERE gender IS NOT NULL GROUP BY 1, 2, 3, 4)
 SELECT *, {round_half_up_sql("recallers / nullif(reach, 0)", 4)} AS recall_rate FROM g
 """
+
+
+def ad_awareness_by_placement(spark: SparkSession, folder: str) -> DataFrame:
+    """What ads achieved per placement, with estimated recall for awareness ads."""
+    return ads.awareness_by_placement(_ins(spark, folder)).select(
+        "date_start", "ad_id", "objective", "platform", "position", "action", "value", "reach", "recallers", "recall_rate")
+
+
+AD_AWARENESS_BY_PLACEMENT_SQL = f"""
+WITH p AS (SELECT *, lower(publisher_platform) AS platform, lower(platform_position) AS position FROM ad_insights WHERE publisher_platform IS NOT NULL),
+a AS (SELECT date_start, ad_id, objective, platform, position,
+        array_to_string([upper(w[1]) || lower(w[2:]) for w in string_split(replace(x.action_type, '_', ' '), ' ')], ' ') AS action,
+        sum(try_cast(x.value AS BIGINT))::BIGINT AS value FROM (SELECT *, unnest(actions) AS x FROM p) GROUP BY 1, 2, 3, 4, 5, 6),
+r AS (SELECT date_start, ad_id, objective, platform, position, sum(reach)::BIGINT AS reach,
+        CASE WHEN objective = 'OUTCOME_AWARENESS' THEN sum(estimated_ad_recallers)::BIGINT END AS recallers FROM p GROUP BY 1, 2, 3, 4, 5)
+SELECT a.*, reach, recallers, {round_half_up_sql("recallers / nullif(reach, 0)", 4)} AS recall_rate
+FROM a JOIN r ON a.date_start IS NOT DISTINCT FROM r.date_start AND a.ad_id IS NOT DISTINCT FROM r.ad_id AND a.objective IS NOT DISTINCT FROM r.objective
+  AND a.platform = r.platform AND a.position IS NOT DISTINCT FROM r.position
+"""
+
+
+def publish_ad_awareness(spark: SparkSession, folder: str, out: str) -> dict:
+    """Write action values and recallers apart, in one folder per objective, without sales objectives."""
+    rows = cut_lineage(ad_awareness_by_placement(spark, folder).filter(~F.coalesce(F.contains("objective", F.lit("SALES")), F.lit(False))))
+    people = rows.drop("action", "value").distinct().filter("recallers is not null")
+    return publish_all({"actions": rows.drop("reach", "recallers", "recall_rate"), "recallers": people}, out,
+                       {"actions": "objective", "recallers": "objective"})

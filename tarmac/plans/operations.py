@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -227,7 +229,8 @@ FROM m GROUP BY employee_id
 
 def training_rest_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     """Leave just before and just after each training, with lengths."""
-    return fo.training_rest(read(spark, folder, "crew_leaves"))
+    return fo.training_rest(read(spark, folder, "crew_leaves")).select(
+        "leave_id", "employee_id", "training_days", "leave_before_id", "leave_before_days", "leave_after_id", "leave_after_days")
 
 
 TRAINING_REST_ADJACENCY_SQL = """
@@ -475,3 +478,25 @@ RECENT_WORK_ORDERS_SQL = """
 SELECT id, work_order_no, work_order_date, work_order_text, aircraft_reg, model_name, job_type, completed_at, is_closed
 FROM work_orders WHERE work_order_date >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND lower(trim(is_deleted)) = 'false'
 """
+
+
+def training_plan_trend(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Training plan report: trainings with the leave around them and the trainings that follow."""
+    return fo.training_plan(read(spark, folder, "crew_leaves"), as_of).select(
+        "leave_id", "followed_by_id", "employee_id", "category_id", "start_date", "end_date", "expire_date", "training_days",
+        "leave_before_days", "leave_after_days", "timing", "due_days", "due_label")
+
+
+TRAINING_PLAN_TREND_SQL = f"""
+WITH t AS (SELECT * FROM crew_leaves WHERE absence_type = 'training' AND start_date <= end_date),
+r AS ({TRAINING_REST_ADJACENCY_SQL}),
+p AS (SELECT t.*, n.leave_id AS followed_by_id, n.start_date AS next_start FROM t LEFT JOIN t n ON n.employee_id = t.employee_id
+      AND n.category_id = t.category_id AND n.leave_id > t.leave_id AND n.start_date > t.start_date)
+SELECT leave_id, followed_by_id, p.employee_id, category_id, start_date, end_date, expire_date, training_days, leave_before_days, leave_after_days,
+  CASE WHEN expire_date > next_start THEN 'Earlier' WHEN expire_date = next_start THEN 'SameDay' WHEN expire_date < next_start THEN 'Later'
+       ELSE 'Not Occured Yet' END AS timing,
+  abs(expire_date - coalesce(next_start, DATE '2024-12-31'))::INT AS due_days,
+  CASE WHEN expire_date > next_start THEN 'Days Earlier' WHEN expire_date = next_start THEN 'Days SameDay' WHEN expire_date < next_start THEN 'Days Later'
+       WHEN expire_date > DATE '2024-12-31' THEN 'Days Remaining' WHEN expire_date IS NOT NULL THEN 'Days Exceed' END AS due_label
+FROM p JOIN r USING (leave_id)
+"""

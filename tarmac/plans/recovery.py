@@ -3,12 +3,16 @@ same-day retry recovery."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import recovery
 from tarmac.operators.sales import consolidate_bookings
 from tarmac.plans.commerce import _CONSOLIDATED_SQL
+from tarmac.functions.frames import cut_lineage
+from tarmac.sources.sinks import publish_all
 from tarmac.sources.tables import read
 
 
@@ -80,3 +84,32 @@ def abandoned_retry_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return recovery.recovery_summary(abandoned_retry_detail(spark, folder)).select(
         "booking_date", "failed_stage", "similarity", "failed_bookings", "recovered_bookings", "recovery_rate",
         "registered_users", "matched_rules")
+
+
+def abandoned_booking_followup(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
+    """Every abandoned booking (of one booking day, if given) with the stage it failed at and the
+    account of its person, if there is one."""
+    failed = _staged(spark, folder).filter(F.col("failed_stage").isNotNull())
+    if day is not None:
+        failed = failed.filter(F.col("booking_date") == F.lit(day))
+    return recovery.with_account(failed, read(spark, folder, "app_users")).select(
+        "id", "booking_date", "failed_stage", "email", "contact", "traceable", "account_id", "account_email", "account_contact")
+
+
+ABANDONED_BOOKING_FOLLOWUP_SQL = f"""
+WITH u AS (SELECT DISTINCT id, nullif(lower(trim(email)), '') AS email, nullif(trim(contact), '') AS contact FROM app_users),
+f AS (SELECT id, booking_date, failed_stage, user_id, nullif(lower(trim(email)), '') AS email, nullif(trim(contact), '') AS contact
+      FROM {_STAGED_SQL} WHERE failed_stage IS NOT NULL),
+e AS (SELECT email, min(id) AS id FROM u GROUP BY 1), c AS (SELECT contact, min(id) AS id FROM u GROUP BY 1),
+m AS (SELECT f.*, coalesce(i.id, e.id, c.id) AS account_id FROM f LEFT JOIN (SELECT DISTINCT id FROM u) i ON f.user_id <> 0 AND i.id = f.user_id
+      LEFT JOIN e ON e.email = f.email LEFT JOIN c ON c.contact = f.contact)
+SELECT m.id, booking_date, failed_stage, m.email, m.contact, coalesce(user_id <> 0, false) OR m.email IS NOT NULL OR m.contact IS NOT NULL AS traceable,
+  account_id, u.email AS account_email, u.contact AS account_contact
+FROM m LEFT JOIN u ON u.id = m.account_id
+"""
+
+
+def publish_booking_followup(spark: SparkSession, folder: str, out: str, day: dt.date | None = None) -> dict:
+    """Write traceable and untraceable abandoned bookings as separate tables."""
+    rows = cut_lineage(abandoned_booking_followup(spark, folder, day))
+    return publish_all({"traceable": rows.filter("traceable"), "untraceable": rows.filter("not traceable")}, out)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import identity_key, month_start, round2, utc_date
+from tarmac.functions.frames import cut_lineage
 from tarmac.operators import rfm
 from tarmac.operators.sales import consolidate_bookings
 from tarmac.plans.commerce import _CONSOLIDATED_SQL, _IDENT
+from tarmac.sources.sinks import publish_all
 from tarmac.sources.tables import read
 
 AS_OF = dt.date(2024, 12, 31)
@@ -237,3 +239,51 @@ def approx_fare_percentiles(spark: SparkSession, folder: str, accuracy: int = 10
         F.count(F.lit(1)).alias("tickets"),
         F.percentile_approx("netfare", [0.5, 0.9], accuracy).alias("_p"))
     return g.select("sector", "class_id", "tickets", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
+
+
+def rfm_overall_score(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """One score from 1 to 5 per customer and currency, from the rank of the combined scores."""
+    return rfm.overall_score(rfm_quintile_scores(spark, folder, as_of)).select("identifier", "currency", "rfm_score", "overall_score")
+
+
+RFM_OVERALL_SCORE_SQL = f"""
+SELECT identifier, currency, rfm_score, CASE WHEN n = 1 THEN 3 ELSE greatest(1, ceil(5.0 * (p - 1) / (n - 1))) END::INT AS overall_score
+FROM (SELECT *, row_number() OVER (PARTITION BY currency ORDER BY rfm_score, identifier) AS p, count(*) OVER (PARTITION BY currency) AS n
+      FROM ({RFM_QUINTILE_SCORES_SQL}))
+"""
+
+
+def customer_segment_sectors(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Current customer segments with each customer's sectors ranked by recency and frequency."""
+    rows = cut_lineage(_rows(spark, folder, as_of).drop("id", "created_at"))
+    return rfm.segment_sectors(rfm.sector_preference(rows), rfm.rfm_scores(rfm.customer_ltv(rows))).select(
+        "identifier", "currency", "sector_pair", "rfm_score", "segment", "purchases", "recent_rank", "frequent_rank",
+        "sector_kind", "identifier_kind")
+
+
+CUSTOMER_SEGMENT_SECTORS_SQL = f"""
+SELECT identifier, currency, sector_pair, rfm_score,
+  CASE {" ".join(f"WHEN {rule} THEN '{name}'" for name, rule in rfm.SEGMENTS)} ELSE 'Need Attention' END AS segment,
+  purchases, recent_rank, (rank() OVER (PARTITION BY identifier ORDER BY purchases DESC))::INT AS frequent_rank, sector_kind,
+  CASE WHEN identifier LIKE '%@%' THEN 'Email' ELSE 'Contact' END AS identifier_kind
+FROM ({CUSTOMER_SECTOR_PREFERENCE_SQL}) JOIN ({RFM_QUINTILE_SCORES_SQL}) USING (identifier, currency)
+"""
+
+
+def publish_segment_sectors(spark: SparkSession, folder: str, out: str) -> dict:
+    """Write customers with their segments, and their sectors, as separate tables."""
+    rows = cut_lineage(customer_segment_sectors(spark, folder))
+    customers = rows.select("identifier", "currency", "identifier_kind", "rfm_score", "segment").distinct()
+    return publish_all({"customers": customers, "sectors": rows.drop("identifier_kind", "rfm_score", "segment")}, out)
+
+
+def customer_transaction_history(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Purchases of every identified customer: what, when, for how much and for how many passengers."""
+    return rfm.transaction_history(_rows(spark, folder, as_of))
+
+
+CUSTOMER_TRANSACTION_HISTORY_SQL = f"""
+SELECT flight_booking_id, sector, currency, min(identifier) AS identifier, min(booking_date) AS booked_on,
+  round(sum(netfare), 2) AS revenue, max(pax_no)::INT AS passengers
+FROM ({_ROWS_SQL} AND t.created_at < TIMESTAMPTZ '2025-01-01 00:00:00+00') GROUP BY 1, 2, 3
+"""

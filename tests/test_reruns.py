@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from support import data_dir
 from tarmac.functions.json_leaves import _leaves
 from tarmac.operators import calendar, flight_ops, lake
-from tarmac.plans import ads
+from tarmac.plans import ads, recovery, rfm
 from tarmac.plans import lake as lake_jobs
 from tarmac.session import shared_dir
 from tarmac.sources.sinks import read_current
@@ -61,3 +61,17 @@ def test_follow_on_training_is_compared_with_the_expiry(spark):
     df = spark.createDataFrame(rows, "leave_id long, employee_id long, absence_type string, category_id int, start_date date, end_date date, expire_date date")
     got = {r["leave_id"]: (r["next_leave_id"], r["follow_on"]) for r in flight_ops.training_follow_on(df).collect()}
     assert got == {1: (2, "Earlier"), 2: (3, "Later"), 3: (None, "Not Occured Yet")}
+
+
+def test_reports_are_written_as_separate_tables(spark, tmp_path):
+    folder, read = data_dir("sf0.001"), lambda path: spark.read.parquet(path)
+    paths = rfm.publish_segment_sectors(spark, folder, f"{tmp_path}/segments")
+    assert read(paths["customers"]).count() == rfm.rfm_quintile_scores(spark, folder).count()
+    assert read(paths["sectors"]).count() == rfm.customer_sector_preference(spark, folder).count()
+    day = recovery.abandoned_booking_followup(spark, folder).agg(F.max("booking_date")).first()[0]
+    paths = recovery.publish_booking_followup(spark, folder, f"{tmp_path}/bookings", day)
+    written = [read(paths[name]) for name in ("traceable", "untraceable")]
+    assert sum(w.count() for w in written) == recovery.abandoned_booking_followup(spark, folder).filter(F.col("booking_date") == F.lit(day)).count() > 0
+    paths = ads.publish_ad_awareness(spark, folder, f"{tmp_path}/ads")
+    assert {r[0] for r in read(paths["recallers"]).select("objective").distinct().collect()} == {"OUTCOME_AWARENESS"}
+    assert not read(paths["actions"]).filter("objective like '%SALES%'").count()
