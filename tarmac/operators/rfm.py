@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import identity_key, round2, utc_date
-from tarmac.functions.frames import join_on_keys, ordered_position
+from tarmac.functions.frames import cut_lineage, join_on_keys, ordered_position
 from tarmac.operators.sales import consolidate_bookings
 
 QUANTILES = 5
@@ -34,8 +34,9 @@ def customer_ltv(rows: DataFrame, group_cols=()) -> DataFrame:
     (sum over bookings of the largest pax number), first and last purchase, and recency in
     days against the latest purchase of the currency (<= 0).
 
-    Two partial aggregations (booking grain, then customer grain); the currency maximum is
-    a tiny aggregate joined back (AQE broadcasts it), not a window over a whole currency.
+    Two partial aggregations (booking grain, then customer grain), staged, so the tickets are read
+    once.  The latest purchase of each currency (and month end) is broadcast: a few rows for each
+    currency code, however many customers there are.
     """
     g = list(group_cols)
     per_booking = rows.groupBy(*g, "identifier", "currency", "flight_booking_id").agg(
@@ -44,8 +45,9 @@ def customer_ltv(rows: DataFrame, group_cols=()) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"), round2(F.sum("_rev")).alias("revenue"),
         F.sum("_pax").cast("bigint").alias("pax"),
         F.min("_bdate").alias("first_purchase"), F.max("_bdate").alias("last_purchase"))
+    c = cut_lineage(c)
     mx = c.groupBy(*g, "currency").agg(F.max("last_purchase").alias("_mx"))
-    return (c.join(mx, [*g, "currency"], "inner")
+    return (c.join(F.broadcast(mx), [*g, "currency"], "inner")
             .withColumn("recency_days", F.datediff("last_purchase", "_mx")).drop("_mx"))
 
 
@@ -80,7 +82,7 @@ def quintile_score(df: DataFrame, part_cols, value_col: str, tiebreak, out_col:
     for k in range(q):
         dup = dup | (F.col(f"_e{k}") == F.col(f"_e{k + 1}"))
     e = e.select(*part_cols, *[F.col(f"_e{k}") for k in range(1, q)], dup.alias("_dup"))
-    s = join_on_keys(pn, e, part_cols)
+    s = join_on_keys(pn, F.broadcast(e), part_cols)  # one row per group: a currency, or its month ends
     normal = F.lit(1)
     for k in range(1, q):
         normal = normal + F.when(v > F.col(f"_e{k}"), 1).otherwise(0)
