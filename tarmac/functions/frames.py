@@ -1,4 +1,4 @@
-"""Frame-level helpers: deterministic latest row, unions, OR joins, exact ordered positions,
+"""Frame-level helpers: deterministic latest row, unions, exact ordered positions,
 name normalisation and write-safe types."""
 
 from __future__ import annotations
@@ -31,36 +31,6 @@ def latest_by(df: DataFrame, keys, order_cols, ascending: bool = False) -> DataF
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def or_join(left: DataFrame, right: DataFrame, branches, left_id: str, right_id: str,
-            right_cols=None) -> DataFrame:
-    """Pairs (left_id, right_id, branch) matching any of several equality rules.
-
-    A join condition ``a = x OR b = y`` makes Spark fall back to a nested-loop join.  Each
-    branch here is its own equi join (so it shuffles on its key and can be broadcast or
-    skew-split by AQE), null keys never match, and the pairs are unioned and de-duplicated.
-
-    ``branches``: list of (name, [(left_expr, right_expr), ...]) with Column expressions
-    built on ``left`` / ``right`` column names, given as (left column name, right column name).
-    """
-    right_cols = list(right_cols or [])
-    pairs = []
-    for rank, (name, conds) in enumerate(branches):
-        lsel = [F.col(left_id).alias("_lid")] + [F.col(lc).alias(f"_k{i}") for i, (lc, _) in enumerate(conds)]
-        rsel = [F.col(right_id).alias("_rid")] + [F.col(rc).alias(f"_k{i}") for i, (_, rc) in enumerate(conds)]
-        rsel += [F.col(c).alias(f"_r_{c}") for c in right_cols]
-        lk = left.select(*lsel)
-        rk = right.select(*rsel)
-        for i in range(len(conds)):
-            lk = lk.filter(F.col(f"_k{i}").isNotNull())
-            rk = rk.filter(F.col(f"_k{i}").isNotNull())
-        on = [f"_k{i}" for i in range(len(conds))]
-        p = lk.join(rk, on, "inner").select("_lid", "_rid", *[f"_r_{c}" for c in right_cols],
-                                            F.lit(rank).alias("_branch"), F.lit(name).alias("_branch_name"))
-        pairs.append(p)
-    out = reduce(lambda a, b: a.unionByName(b), pairs)
-    return out
-
-
 def with_scalar(df: DataFrame, source: DataFrame, expr, name: str) -> DataFrame:
     """Attach one aggregate of ``source`` to every row of ``df`` as column ``name``.
 
