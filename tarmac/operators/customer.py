@@ -34,12 +34,15 @@ def match_accounts(bookings: DataFrame, users: DataFrame) -> DataFrame:
 
     The OR match is three equi joins on three keys.  The account side is first reduced to
     one row per key, so no join multiplies rows; a key shared by very many bookings (a
-    travel desk) is a skewed join key that AQE splits.
+    travel desk) is a skewed join key that AQE splits.  Missing keys and user id 0 get a value of
+    their own that matches nothing, so guests are spread over all tasks.
     """
     by_email, by_contact = _account_keys(users)
     uid = users.select(F.col("id").alias("_uid"))
-    b = (bookings.withColumn("_ekey", lower_trim("email")).withColumn("_ckey", F.trim("contact")))
-    b = b.join(uid, (F.col("user_id") == F.col("_uid")) & (F.col("user_id") != 0), "left")
+    own = F.concat(F.lit("\n"), F.col("id").cast("string"))
+    b = bookings.withColumn("_ekey", F.coalesce(lower_trim("email"), own)).withColumn("_ckey", F.coalesce(F.trim("contact"), own))
+    account = F.when(F.col("user_id") != 0, F.col("user_id")).otherwise(-F.col("id"))
+    b = b.join(uid, (account == F.col("_uid")) & (F.col("user_id") != 0), "left")
     b = b.join(by_email.select("_ekey", "_email_uid"), "_ekey", "left")
     b = b.join(by_contact.select("_ckey", "_contact_uid"), "_ckey", "left")
     return (b.withColumn("matched_user_id", F.coalesce("_uid", "_email_uid", "_contact_uid"))
