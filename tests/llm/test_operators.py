@@ -173,6 +173,21 @@ def test_quality_rules_take_off_lines_that_a_host_repeats(spark):
     assert rows[0]["removed_words"] == 56 and rows[40]["removed_words"] == 0  # copies aren't boilerplate
 
 
+def test_quality_rules_count_pages_that_share_most_lines_but_not_near_copies(spark):
+    rng = random.Random(12)
+    shared, article = [prose(rng, 12) for _ in range(8)], [prose(rng, 40).split() for _ in range(9)]
+    pages = ["\n".join([*shared, prose(rng, 12)]) for _ in range(50)]
+    copies = []
+    for _ in range(150):  # made-up edits: one to eight words replaced
+        lines = [list(x) for x in article]
+        for _ in range(rng.randint(1, 8)):
+            rng.choice(lines)[rng.randrange(40)] = prose(rng, 1)
+        copies.append("\n".join(map(" ".join, lines)))
+    rows = {r["doc_id"]: r for r in quality_rules.quality_rules(docs_of(spark, pages + copies)).collect()}
+    assert all(rows[i]["removed_words"] == 96 and not rows[i]["kept"] for i in range(50))
+    assert all(rows[i]["removed_words"] == 0 and rows[i]["kept"] for i in range(50, 200))
+
+
 def test_text_statistics_count_like_a_plain_version(spark):
     rng = random.Random(8)
     texts = ["\n".join(rng.choice(["a b a b", "a b", "", " ", "é # x|y", "c d e f"]) for _ in range(rng.randint(0, 12))) for _ in range(60)]
