@@ -18,13 +18,18 @@ from tarmac.llm.common import matching_ids
 from tarmac.llm.decontamination import benchmark_matches
 from tarmac.llm.near_duplicates import near_duplicates
 from tarmac.llm.packing import pack
-from tarmac.llm.quality_rules import quality_rules
+from tarmac.llm.quality_rules import passing_documents
 from tarmac.llm.secrets import redact_secrets
 
 
+def with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, if they have it, counted again."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
+
+
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules.  Rows that share an id stay if one of them passes."""
-    return matching_ids(docs, quality_rules(docs).filter("kept").select("doc_id"), "left_semi")
+    """Documents that pass the quality rules, without the lines that recur over their host."""
+    return with_length(passing_documents(docs))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,8 +47,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets replaced in their texts."""
-    clean = redact_secrets(docs)
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
+    return with_length(redact_secrets(docs))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

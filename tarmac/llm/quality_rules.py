@@ -20,6 +20,15 @@ MARKS = 4
 LEAST_OWN = 0.05
 
 
+def words_of(text):
+    return F.array_remove(F.split(text, SPACE + "+"), "")
+
+
+def line_hash(line):
+    """Hash of a line's words; case and blanks don't count."""
+    return F.xxhash64(words_of(F.lower(line)))
+
+
 def repeated_places(windows):
     """Places of the values that ``windows`` holds twice or more, in order."""
     def places(ordered):
@@ -36,7 +45,6 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and
     ``lines`` (hash, words and marks of each line that has a word; case and blanks don't count)."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words_of = lambda s: F.array_remove(F.split(s, SPACE + "+"), "")
     window = lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2))
     marks = lambda words: F.slice(F.array_sort(F.slice(
         F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in (1, 2, 3)])), 1, F.greatest(F.size(words) - 3, F.lit(1)))), 1, MARKS)
@@ -80,25 +88,20 @@ def frequent_lines(rows: DataFrame, max_documents: int) -> DataFrame:
                        .filter(F.col("documents") > max_documents).select("line"))
 
 
-def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                  min_words: int = 50, max_repeat_percent: int = 50, max_documents: int = 20,
-                  min_left: float = 0.2) -> DataFrame:
-    """Statistics and verdict of each row: ``base_failed`` (too few words, or too many of them
-    repeated) and ``kept``.
-
-    A line in over ``max_documents`` documents of a host is taken off; ``removed_words`` counts
-    its words.  Rows with less than ``min_left`` of their words left are rejected.  Copies and
-    near copies count as one document, so a text isn't boilerplate for having copies.  A null text
-    has no words and fails; null hosts form one host; each row gets its own verdict even if ids
-    repeat."""
+def judged(docs: DataFrame, id_col: str, text_col: str, host_col: str, min_words: int, max_repeat_percent: int,
+           max_documents: int, min_left: float) -> DataFrame:
+    """The columns of ``quality_rules``, and for each row ``text_key`` (hash of host and text) and
+    ``frequent`` (hashes of host and line of the lines to take off, or null)."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(host_col).alias("host"), F.col(text_col).alias("text"))
-    rows = text_statistics(rows).withColumns({"row_id": F.monotonically_increasing_id(), "text_id": F.xxhash64("host", "lines.line")})
+    rows = text_statistics(rows).withColumns({"row_id": F.monotonically_increasing_id(), "text_id": F.xxhash64("host", "lines.line"),
+                                               "text_key": F.xxhash64("host", "text")})
     rows = cut_lineage(rows.drop("text"))
 
     lines = rows.select("row_id", "host", F.explode("lines").alias("x")).select(
         "row_id", F.xxhash64("host", "x.line").alias("line"), "x.words")
     frequent = frequent_lines(rows, max_documents)
-    removed = lines.join(frequent, "line").groupBy("row_id").agg(F.sum("words").alias("removed_words"))
+    removed = lines.join(frequent, "line").groupBy("row_id").agg(
+        F.sum("words").alias("removed_words"), F.collect_set("line").alias("frequent"))
 
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (rows.drop("lines").join(removed, "row_id", "left")
@@ -106,4 +109,30 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("removed_words") >= min_left * F.col("n_words")))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "removed_words",
-                    "base_failed", "kept"))
+                    "base_failed", "kept", "text_key", "frequent"))
+
+
+def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                  min_words: int = 50, max_repeat_percent: int = 50, max_documents: int = 20,
+                  min_left: float = 0.2) -> DataFrame:
+    """Statistics and verdict of each row: ``base_failed`` (too few words, or too many of them
+    repeated) and ``kept``.
+
+    A line in over ``max_documents`` documents of a host is taken off; ``removed_words`` counts
+    its words.  Rows with less than ``min_left`` of their words left are rejected.  Copies and
+    near copies count as one document, so a text isn't boilerplate for having copies.  A null text
+    has no words and fails; null hosts form one host; each row gets its own verdict even if ids
+    repeat."""
+    return judged(docs, id_col, text_col, host_col, min_words, max_repeat_percent, max_documents, min_left).drop("text_key", "frequent")
+
+
+def passing_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source", min_words: int = 50,
+                      max_repeat_percent: int = 50, max_documents: int = 20, min_left: float = 0.2) -> DataFrame:
+    """The rows of ``docs`` that ``quality_rules`` keeps, their texts without the lines it takes off."""
+    rows = judged(docs, host_col, text_col, host_col, min_words, max_repeat_percent, max_documents, min_left)
+    kept = cut_lineage(rows.filter("kept").select(F.col("text_key").alias("_text_key"), F.col("frequent").alias("_frequent"))
+                       .dropDuplicates(["_text_key"]))
+    left = F.filter(F.split(text_col, "\n"), lambda s: ~F.array_contains("_frequent", F.xxhash64(host_col, line_hash(s))))
+    return (docs.withColumn("_text_key", F.xxhash64(host_col, text_col)).join(kept, "_text_key")
+            .withColumn(text_col, F.when(F.col("_frequent").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n")))
+            .drop("_text_key", "_frequent"))

@@ -188,6 +188,16 @@ def test_quality_rules_count_pages_that_share_most_lines_but_not_near_copies(spa
     assert all(rows[i]["removed_words"] == 0 and rows[i]["kept"] for i in range(50, 200))
 
 
+def test_pipeline_takes_lines_that_a_host_repeats_off_the_texts(spark):
+    rng = random.Random(13)
+    menu = prose(rng, 20)
+    own = [prose(rng, 60) + "\n\n" + prose(rng, 9) for _ in range(30)]
+    docs = docs_of(spark, [f"{menu}\n{t}" for t in own] + [f"{menu.upper()}\n{prose(rng, 2)}", f"{prose(rng, 70)}"]).withColumn("n_chars", F.length("text"))
+    rows = {r["doc_id"]: r for r in corpus_pipeline.quality(spark, docs, "").collect()}
+    assert set(rows) == {*range(30), 31}
+    assert all((rows[i]["text"], rows[i]["n_chars"]) == (t, len(t)) for i, t in enumerate(own))
+
+
 def test_text_statistics_count_like_a_plain_version(spark):
     rng = random.Random(8)
     texts = ["\n".join(rng.choice(["a b a b", "a b", "", " ", "é # x|y", "c d e f"]) for _ in range(rng.randint(0, 12))) for _ in range(60)]
