@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (decontamination, license_scan, near_duplicates, packing, personal_data, quality_rules,
-                        repeated_text, secrets, sharding, toxicity)
+                        repeated_text, secrets, sharding, shingle_join, source_divergence, toxicity)
 from tarmac.llm.common import span_text
 
 #: The packing jobs' tokenizer, below the folder TOKENIZER_DIR, and the id that ends a document.
@@ -90,3 +90,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, tokenised and packed into sequences of up to 4,096 tokens."""
     packed = packing.pack(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return shingle_join.similar_documents(table(spark, folder, "documents"))
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their use of words."""
+    return source_divergence.source_divergence(table(spark, folder, "documents"))
