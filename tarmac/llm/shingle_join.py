@@ -126,39 +126,44 @@ def may_be_similar(a: str, b: str, percent: int):
             & ((100 + percent) * most >= percent * (size(a) + size(b))))
 
 
-def verified(pairs: DataFrame, members: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (``a``, ``b``: set keys) that are similar, by their whole sets."""
+def chosen(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` whose ``name`` is in ``keys``."""
+    return df.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, name, "left_semi")
+
+
+def verified(pairs: DataFrame, found: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (``a``, ``b``: set keys) that are similar, by their whole sets.
+
+    First their prefixes are compared: of the shingles that two sets share, all up to the end of the
+    prefix that ends first are in both prefixes, and what follows is bounded by the rest of its set."""
     pairs = cut_lineage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a != b").distinct())
-    needed = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(members, "key").groupBy("key")
-                         .agg(F.min("text_key").alias("text_key")).select("text_key"))
-    if needed.count() <= BROADCAST_KEYS:
-        needed = F.broadcast(needed)
+    ends = lambda df: cut_lineage(df.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    sets = cut_lineage(chosen(found, ends(pairs), "key").dropDuplicates(["key"]))
+    side = lambda df, name: df.select(*[F.col(c).alias(f"{name}_{c}") for c in df.columns])
+    both = lambda df, on: on.join(side(df, "a"), F.col("a") == F.col("a_key")).join(side(df, "b"), F.col("b") == F.col("b_key"))
+    rest = lambda x: F.col(f"{x}_size") - F.size(f"{x}_prefix")
+    most = F.size(F.array_intersect("a_prefix", "b_prefix")) + F.greatest(rest("a"), rest("b"))
+    likely = cut_lineage(both(sets, pairs).filter((100 + percent) * most >= percent * (F.col("a_size") + F.col("b_size"))).select("a", "b"))
+
+    texts = cut_lineage(chosen(sets.select("key", "text_key"), ends(likely), "key"))
+    texts = chosen(rows, texts.select("text_key"), "text_key").groupBy("text_key").agg(F.first("text").alias("text")).join(texts, "text_key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
         for b in batches:
-            out = []
-            for k, t in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                if k not in seen:
-                    seen.add(k)
-                    found = shingles(t, words)
-                    out.append((set_key(found), found.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in out], pa.int64()), pa.array([s for _, s in out], pa.list_(pa.int64()))], ["key", "shingles"])
-
-    texts = rows.join(needed, "text_key", "left_semi").select("text_key", "text")
-    sets = cut_lineage(texts.mapInArrow(run, "key bigint, shingles array<bigint>"))
-    side = lambda name: sets.select(F.col("key").alias(name), F.col("shingles").alias(f"of_{name}"))
-    common, both = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
-    # copies in several tasks give a set more than once
-    return pairs.join(side("a"), "a").join(side("b"), "b").filter((100 + percent) * common >= percent * both).select("a", "b").distinct()
+            same = []
+            for x, y in zip(b.column(2).to_pylist(), b.column(3).to_pylist()):
+                x, y = shingles(x, words), shingles(y, words)
+                same.append((100 + percent) * len(np.intersect1d(x, y, assume_unique=True)) >= percent * (len(x) + len(y)))
+            yield b.select([0, 1]).filter(pa.array(same, pa.bool_()))
+    return both(cut_lineage(texts.select("key", "text")), likely).select("a", "b", "a_text", "b_text").mapInArrow(run, "a bigint, b bigint")
 
 
 def similar_sets(rows: DataFrame, levels: np.ndarray, words: int, percent: int) -> DataFrame:
     """``node`` and ``root`` of all sets that are similar to another one, by set key."""
     found = cut_lineage(prefixes(rows, levels, words, percent))
-    members = cut_lineage(found.groupBy("grp", "key").agg(F.min("text_key").alias("text_key")))
+    members = cut_lineage(found.select("grp", "key").distinct())
     postings = found.select("grp", "size", F.posexplode("prefix").alias("at", "shingle")).select("shingle", "grp", "size", (F.col("at") + 1).alias("place"))
-    met = postings.groupBy("shingle").agg(F.min("grp").alias("x"), F.max("grp").alias("y")).filter("x != y").select("shingle")
+    met = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
     postings = cut_lineage(postings.join(met, "shingle").distinct())
 
     # a group and the one that has the shingle first, of its own class of sizes and the one below
@@ -172,7 +177,7 @@ def similar_sets(rows: DataFrame, levels: np.ndarray, words: int, percent: int)
     of = lambda name: least.select(F.col("grp").alias(name), F.col("least").alias(f"{name}_key"))
     pairs = linked.join(of("a"), "a").join(of("b"), "b").select(F.col("a_key").alias("a"), F.col("b_key").alias("b"))
     same_group = members.join(least, "grp").select(F.col("key").alias("a"), F.col("least").alias("b"))
-    first = components(verified(pairs.unionByName(same_group), members, rows, words, percent))
+    first = components(verified(pairs.unionByName(same_group), found, rows, words, percent))
 
     # what is left: groups of different components
     comp = cut_lineage(members.join(first, members["key"] == first["node"], "left")
@@ -188,7 +193,7 @@ def similar_sets(rows: DataFrame, levels: np.ndarray, words: int, percent: int)
     for s in "ab":
         hits = hits.join(comp.select(F.col("grp").alias(f"{s}_grp"), F.col("comp").alias(f"{s}_comp"), F.col("key").alias(s)), [f"{s}_grp", f"{s}_comp"])
     within = comp.alias("x").join(comp.alias("y"), "grp").filter("x.comp < y.comp").select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
-    second = verified(hits.select("a", "b").unionByName(within), members, rows, words, percent)
+    second = verified(hits.select("a", "b").unionByName(within), found, rows, words, percent)
     return components(first.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(second))
 
 
