@@ -1,8 +1,8 @@
 """Quality rules: text statistics, and lines that recur over a host's documents.
 
-Lines are normalised and hashed, and each line's distinct documents are counted per host; near
-copies of a document count once.  Lines above the limit are boilerplate: they are taken off, and a
-document that little is left of is rejected.  Built from SQL functions only.
+Lines are normalised and hashed, and each line's distinct documents are counted per host.  Lines
+above the limit are boilerplate: they are taken off, and a document that little is left of is
+rejected.  Built from SQL functions only.
 """
 
 from __future__ import annotations
@@ -13,12 +13,6 @@ from pyspark.sql import functions as F
 from tarmac.functions.frames import cut_lineage
 from tarmac.llm.common import SPACE, WORD
 
-#: Marks of a line: so many of its four-word windows, those with the smallest hashes.  An edited
-#: line keeps some of them.
-MARKS = 4
-#: Documents with a smaller share of words in lines of their own are near copies.
-LEAST_OWN = 0.05
-
 
 def words_of(text):
     return F.array_remove(F.split(text, SPACE + "+"), "")
@@ -43,11 +37,9 @@ def repeated_places(windows):
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` and
-    ``lines`` (hash, words and marks of each line that has a word; case and blanks don't count)."""
+    ``lines`` (hash and words of each line that has a word; case and blanks don't count)."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     window = lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2))
-    marks = lambda words: F.slice(F.array_sort(F.slice(
-        F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in (1, 2, 3)])), 1, F.greatest(F.size(words) - 3, F.lit(1)))), 1, MARKS)
     covered = F.aggregate(F.transform("_places", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("_places", i + 1) - p, F.lit(3)))),
                           F.lit(0), lambda a, b: a + b)
     return (docs
@@ -62,30 +54,17 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
                 "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
                 "lines": F.transform(F.transform("_lines", lambda s: words_of(F.lower(s))),
-                                     lambda w: F.struct(F.xxhash64(w).alias("line"), F.size(w).alias("words"), marks(w).alias("marks")))})
+                                     lambda w: F.struct(F.xxhash64(w).alias("line"), F.size(w).alias("words")))})
             .drop("_words", "_lines", "_windows", "_places"))
 
 
 def frequent_lines(rows: DataFrame, max_documents: int) -> DataFrame:
     """``line`` (hash of host and line) of the lines in over ``max_documents`` documents of a host.
 
-    ``rows`` has ``host``, ``text_id``, ``n_words`` and ``lines``.  Equal texts are one document.  So
-    are near copies: documents that consist of the same recurring lines, edited or not, and have
-    under ``LEAST_OWN`` of their words in other lines.  Only what meets a recurring line is
-    exchanged: the recurring lines and their marks are staged, so Spark knows when they are small."""
-    parts = rows.select("host", "text_id", "n_words", F.posexplode("lines").alias("at", "x")).select(
-        "host", "text_id", "n_words", "at", "x.words", "x.marks", F.xxhash64("host", "x.line").alias("line"))
-    often = cut_lineage(parts.select("line", "text_id").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("documents"))
-                        .filter(F.col("documents") > max_documents // 2))
-    marked = parts.withColumn("mark", F.explode(F.transform("marks", lambda m: F.xxhash64("host", m))))
-    known = cut_lineage(marked.join(often, "line", "left_semi").select("mark").distinct())
-    shared = (marked.join(known, "mark").groupBy("text_id", "at").agg(F.min("mark").alias("mark"), F.max("words").alias("words"), F.max("n_words").alias("n_words"))
-              .groupBy("text_id").agg(F.min("mark").alias("mark"), F.sum("words").alias("words"), F.max("n_words").alias("n_words")))
-    copies = shared.filter(F.col("n_words") - F.col("words") < LEAST_OWN * F.col("n_words")).select("text_id", "mark")
-    held = parts.join(often.filter(F.col("documents") > max_documents), "line").select("line", "text_id").distinct()
-    return cut_lineage(held.join(cut_lineage(copies), "text_id", "left").select("line", F.coalesce("mark", "text_id").alias("document"))
-                       .distinct().groupBy("line").agg(F.count(F.lit(1)).alias("documents"))
-                       .filter(F.col("documents") > max_documents).select("line"))
+    ``rows`` has ``host``, ``text_id`` and ``lines``.  Equal texts are one document."""
+    parts = rows.select("host", "text_id", F.explode("lines.line").alias("line")).select(F.xxhash64("host", "line").alias("line"), "text_id")
+    counts = parts.distinct().groupBy("line").agg(F.count(F.lit(1)).alias("documents"))
+    return cut_lineage(counts.filter(F.col("documents") > max_documents).select("line"))
 
 
 def judged(docs: DataFrame, id_col: str, text_col: str, host_col: str, min_words: int, max_repeat_percent: int,
@@ -119,8 +98,8 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeated) and ``kept``.
 
     A line in over ``max_documents`` documents of a host is taken off; ``removed_words`` counts
-    its words.  Rows with less than ``min_left`` of their words left are rejected.  Copies and
-    near copies count as one document, so a text isn't boilerplate for having copies.  A null text
+    its words.  Rows with less than ``min_left`` of their words left are rejected.  Copies
+    count as one document, so a text isn't boilerplate for having them; edited copies are documents.  A null text
     has no words and fails; null hosts form one host; each row gets its own verdict even if ids
     repeat."""
     return judged(docs, id_col, text_col, host_col, min_words, max_repeat_percent, max_documents, min_left).drop("text_key", "frequent")

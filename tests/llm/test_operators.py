@@ -173,19 +173,27 @@ def test_quality_rules_take_off_lines_that_a_host_repeats(spark):
     assert rows[0]["removed_words"] == 56 and rows[40]["removed_words"] == 0  # copies aren't boilerplate
 
 
-def test_quality_rules_count_pages_that_share_most_lines_but_not_near_copies(spark):
+@pytest.mark.parametrize("own_words", [10, 30])
+def test_pages_of_almost_pure_boilerplate_are_rejected(spark, own_words):
     rng = random.Random(12)
-    shared, article = [prose(rng, 12) for _ in range(8)], [prose(rng, 40).split() for _ in range(9)]
-    pages = ["\n".join([*shared, prose(rng, 12)]) for _ in range(50)]
-    copies = []
-    for _ in range(150):  # made-up edits: one to eight words replaced
-        lines = [list(x) for x in article]
-        for _ in range(rng.randint(1, 8)):
-            rng.choice(lines)[rng.randrange(40)] = prose(rng, 1)
-        copies.append("\n".join(map(" ".join, lines)))
-    rows = {r["doc_id"]: r for r in quality_rules.quality_rules(docs_of(spark, pages + copies)).collect()}
-    assert all(rows[i]["removed_words"] == 96 and not rows[i]["kept"] for i in range(50))
-    assert all(rows[i]["removed_words"] == 0 and rows[i]["kept"] for i in range(50, 200))
+    shared = [prose(rng, 12) for _ in range(40)]
+    pages = ["\n".join([*shared, prose(rng, own_words)]) for _ in range(200)]
+    rows = quality_rules.quality_rules(docs_of(spark, pages)).collect()
+    assert all(r["removed_words"] == 480 and not r["kept"] for r in rows)
+
+
+def test_lines_are_counted_by_distinct_documents_of_a_host(spark):
+    rng = random.Random(14)
+    lines = [prose(rng, rng.randint(1, 9)) for _ in range(60)]
+    texts = ["\n".join(rng.choices(lines[:rng.choice([6, 60])], k=rng.randint(1, 25))) for _ in range(300)]
+    texts = [(i, t, rng.choice("ab")) for i, t in enumerate([*texts, *texts[:100]])]
+    documents = defaultdict(set)
+    for _, t, host in texts:
+        for line in t.split("\n"):
+            documents[host, line].add(t)
+    got = {r["doc_id"]: r["removed_words"] for r in quality_rules.quality_rules(
+        spark.createDataFrame(texts, "doc_id long, text string, source string"), max_documents=40).collect()}
+    assert got == {i: sum(len(x.split()) for x in t.split("\n") if len(documents[host, x]) > 40) for i, t, host in texts}
 
 
 def test_pipeline_takes_lines_that_a_host_repeats_off_the_texts(spark):
