@@ -42,23 +42,6 @@ def incremental_append(incoming: DataFrame, stored: DataFrame, key: str = "id",
     return new.withColumn(partition_col, F.year(ts_col))
 
 
-def append_partitioned(new_rows: DataFrame, path: str, partition_col: str = "year") -> dict:
-    """Append rows to a year-partitioned Parquet table and report the appended time range.
-
-    The min / max of the appended timestamps are gathered by an ``Observation`` on the write
-    itself, so the report costs no extra pass over the data.
-    """
-    from pyspark.sql import Observation
-    ts = [c for c in new_rows.columns if c == "created_at"]
-    obs = Observation("appended")
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    if ts:
-        aggs += [F.min(ts[0]).alias("min_ts"), F.max(ts[0]).alias("max_ts")]
-    observed = new_rows.observe(obs, *aggs)
-    observed.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
-    return obs.get
-
-
 def capture_hash(df: DataFrame, keys) -> DataFrame:
     return df.withColumn("row_hash", keyed_hash(*keys))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import device, identity_key, round2, utc_date
 from tarmac.operators import customer, recovery, sales
+from tarmac.sources.parts import read_parts, table_home, write_parts
 from tarmac.sources.tables import read
 
 
@@ -100,10 +101,15 @@ GROUP BY 1, 2, 3, 4, 5, 6
 """
 
 
-def publish_hourly_sector_sales(spark: SparkSession, folder: str, out: str) -> str:
-    """Write the hourly sales partitioned by sector (one folder per sector)."""
-    from tarmac.sources.sinks import publish
-    return publish(hourly_sector_sales(spark, folder), out, partition_by="sector", repartition_by="sector")
+def sector_partitioned_sales(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The hourly sector sales, written with one part per sector and read back.  A rerun replaces
+    the whole table; ``read_parts(spark, out, ["AAA-BBB"])`` reads a sector alone."""
+    out = out or table_home(spark, "sector_sales", folder)
+    write_parts(hourly_sector_sales(spark, folder), out, F.col("sector"), keep="none")
+    return read_parts(spark, out)
+
+
+SECTOR_PARTITIONED_SALES_SQL = HOURLY_SECTOR_SALES_SQL
 
 
 def currency_normalised_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import lake
-from tarmac.sources.tables import SOURCE_TABLES, read
+from tarmac.sources.tables import read
 
 # Date column that dates each source table's rows (None: the table carries no date).
 DATE_COLUMNS = {
@@ -42,7 +42,7 @@ def publish_raw_snapshot(spark: SparkSession, folder: str, out: str, tables=("ai
 
 def source_table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Row count, first and last timestamp and date-column flag of every source table."""
-    frames = {t: read(spark, folder, t) for t in SOURCE_TABLES}
+    frames = {t: read(spark, folder, t) for t in DATE_COLUMNS}
     return lake.table_profile(frames, DATE_COLUMNS)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 VERSION_PREFIX = "version="
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -24,7 +24,7 @@ def _fs(spark: SparkSession, path: str):
 
 def _versions(spark: SparkSession, target: str) -> list[tuple[int, bool]]:
     """(version number, committed) pairs under ``target``; empty when it does not exist."""
-    fs, p = _fs(spark, target)
+    fs, p = file_system(spark, target)
     if not fs.exists(p):
         return []
     out = []

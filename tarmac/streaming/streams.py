@@ -11,8 +11,8 @@ Rows count whenever they arrive:
 * **Appends** (ticket de-duplication) compare each micro-batch with the stored days it touches.
 * **Exact counts** (windowed demand and revenue): each micro-batch,
   inside ``foreachBatch``, drops ids already seen in earlier batches (anti join against the
-  seen-id store), records its new ids under its batch number and appends its window count
-  deltas under the same number.  A replayed batch overwrites only its own folders, so
+  stored ids of the days it touches), records its new ids under its batch number and appends its
+  window count deltas under the same number.  A replayed batch overwrites only its own folders, so
   counts are never doubled, and a row is counted whenever it arrives.  Windows are
   ``F.window`` tumbling or sliding windows over event time.
 """
@@ -21,13 +21,13 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.functions.frames import latest_by
+from tarmac.operators.loads import merge_rows
 from tarmac.session import shared_dir
-from tarmac.sources.sinks import publish, read_current
+from tarmac.sources.parts import read_parts
 from tarmac.sources.tables import table_path
 
 
@@ -55,22 +55,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def event_day(ts_col: str) -> Column:
+    """Day that a row is stored under; rows without a time share one."""
+    return F.coalesce(F.to_date(ts_col), F.lit("1970-01-01").cast("date"))
+
+
+def without_seen(rows: DataFrame, stored: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` whose id isn't stored under one of their days; other days aren't read."""
+    days = [r[0] for r in rows.select("day").distinct().collect()]
+    return rows.join(stored.filter(F.col("day").isin(days)).select(id_col), id_col, "left_anti")
+
+
 def exact_window_counts(stream: DataFrame, base: str, id_col: str, ts_col: str, key_col: str,
                         window: str, slide: str | None = None, sums=(), trigger_once: bool = True) -> None:
     """Run ``stream`` to the end of the available input, appending per-batch window deltas
-    (row count and sums of ``sums`` columns per key and window) under ``base``."""
+    (row count and sums of ``sums`` columns per key and window) under ``base``.
+
+    Copies of a row share its event time, so seen ids are stored by day and a batch reads only the
+    days that it has rows of."""
     spark = stream.sparkSession
     seen_dir, delta_dir = f"{base}/seen", f"{base}/deltas"
 
+    schema = T.StructType([*stream.select(id_col, ts_col, key_col, *sums).schema, T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
+    seen = spark.read.schema(schema).option("basePath", seen_dir)
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates([id_col])
+        rows = batch.select(id_col, ts_col, key_col, *sums).dropDuplicates([id_col]).withColumn("day", event_day(ts_col))
         if _exists(spark, seen_dir):
-            prior = (spark.read.option("basePath", seen_dir).parquet(seen_dir)
-                     .filter(F.col("batch") < batch_id).select(id_col))
-            rows = rows.join(prior, id_col, "left_anti")
-        keep = [id_col, ts_col, key_col, *sums]
-        rows.select(*keep).write.mode("overwrite").parquet(f"{seen_dir}/batch={batch_id}")
-        new = spark.read.parquet(f"{seen_dir}/batch={batch_id}")
+            rows = without_seen(rows, seen.parquet(seen_dir).filter(F.col("batch") < batch_id), id_col)
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{seen_dir}/batch={batch_id}")
+        new = seen.parquet(f"{seen_dir}/batch={batch_id}")
         w = F.window(ts_col, window, slide) if slide else F.window(ts_col, window)
         d = new.groupBy(F.col(key_col), w.alias("w")).agg(F.count(F.lit(1)).alias("n"),
                                                           *[F.sum(c).alias(f"sum_{c}") for c in sums])
@@ -139,12 +153,9 @@ def stream_ticket_dedup_append(spark: SparkSession, folder: str, max_files: int
     reader = spark.read.schema(T.StructType([*s.schema, T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())]))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        day = F.coalesce(F.to_date("created_at"), F.lit("1970-01-01").cast("date"))
-        rows = batch.dropDuplicates(["id"]).withColumn("day", day)
+        rows = batch.dropDuplicates(["id"]).withColumn("day", event_day("created_at"))
         if _exists(spark, sink):
-            days = [r[0] for r in rows.select("day").distinct().collect()]
-            stored = reader.option("basePath", sink).parquet(sink).filter(F.col("day").isin(days) & (F.col("batch") < batch_id))
-            rows = rows.join(stored.select("id"), "id", "left_anti")
+            rows = without_seen(rows, reader.option("basePath", sink).parquet(sink).filter(F.col("batch") < batch_id), "id")
         rows.write.mode("overwrite").partitionBy("day").parquet(f"{sink}/batch={batch_id}")
 
     q = (s.writeStream.foreachBatch(append).option("checkpointLocation", f"{base}/checkpoint")
@@ -160,26 +171,18 @@ SELECT DISTINCT id, flight_booking_id, ticket_no, sector, netfare, created_at FR
 PROGRAMME_COLS = ("id", "item_type", "flight_number", "programme_date", "etd", "status", "updated_at")
 
 
-def upsert_latest(batch: DataFrame, target: str, key: str = "id", version_col: str = "updated_at") -> None:
-    """Upsert one batch into a published table: per key the version with the latest
-    ``version_col`` wins (a later or equal version replaces the stored one).  Applying the
-    same batch twice gives the same table, so replays are harmless."""
-    spark = batch.sparkSession
-    current = read_current(spark, target)
-    merged = batch if current is None else current.unionByName(batch.select(*current.columns))
-    publish(latest_by(merged, key, [version_col]), target)
-
-
 def stream_programme_upsert(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Programme table kept current from a stream of re-delivered item versions."""
+    """Programme table kept current from a stream of re-delivered item versions.
+
+    Each batch is merged into the buckets of ids that it touches; merging it again changes nothing."""
     src = source_glob(folder, "programme_items")
     base = run_dir(spark, "programme_upsert", src)
     target = f"{base}/table"
     s = read_stream(spark, src, max_files)
-    q = (s.writeStream.foreachBatch(lambda b, _i: upsert_latest(b, target))
+    q = (s.writeStream.foreachBatch(lambda b, _i: merge_rows(b, target, "id", "updated_at"))
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_current(spark, target).select(*PROGRAMME_COLS)
+    return read_parts(spark, target).select(*PROGRAMME_COLS)
 
 
 STREAM_PROGRAMME_UPSERT_SQL = """
