@@ -29,26 +29,31 @@ def customer_rows(tickets: DataFrame, bookings: DataFrame, as_of: dt.date | None
     return j.filter(F.col("identifier").isNotNull())
 
 
-def customer_ltv(rows: DataFrame, group_cols=()) -> DataFrame:
-    """Per identifier x currency (x ``group_cols``): distinct bookings, revenue, passengers
+def with_recency(customers: DataFrame, group_cols=()) -> DataFrame:
+    """Adds the days from the latest purchase of the currency (and ``group_cols``) to the customer's.
+
+    The latest purchases are broadcast: a few rows for each currency code, however many customers
+    there are."""
+    part = [*group_cols, "currency"]
+    c = cut_lineage(customers)
+    mx = c.groupBy(*part).agg(F.max("last_purchase").alias("_mx"))
+    return c.join(F.broadcast(mx), part, "inner").withColumn("recency_days", F.datediff("last_purchase", "_mx")).drop("_mx")
+
+
+def customer_ltv(rows: DataFrame) -> DataFrame:
+    """Per identifier x currency: distinct bookings, revenue, passengers
     (sum over bookings of the largest pax number), first and last purchase, and recency in
     days against the latest purchase of the currency (<= 0).
 
     Two partial aggregations (booking grain, then customer grain), staged, so the tickets are read
-    once.  The latest purchase of each currency (and month end) is broadcast: a few rows for each
-    currency code, however many customers there are.
+    once.
     """
-    g = list(group_cols)
-    per_booking = rows.groupBy(*g, "identifier", "currency", "flight_booking_id").agg(
+    per_booking = rows.groupBy("identifier", "currency", "flight_booking_id").agg(
         F.sum("netfare").alias("_rev"), F.max("pax_no").alias("_pax"), F.min("booking_date").alias("_bdate"))
-    c = per_booking.groupBy(*g, "identifier", "currency").agg(
+    return with_recency(per_booking.groupBy("identifier", "currency").agg(
         F.count(F.lit(1)).alias("frequency"), round2(F.sum("_rev")).alias("revenue"),
         F.sum("_pax").cast("bigint").alias("pax"),
-        F.min("_bdate").alias("first_purchase"), F.max("_bdate").alias("last_purchase"))
-    c = cut_lineage(c)
-    mx = c.groupBy(*g, "currency").agg(F.max("last_purchase").alias("_mx"))
-    return (c.join(F.broadcast(mx), [*g, "currency"], "inner")
-            .withColumn("recency_days", F.datediff("last_purchase", "_mx")).drop("_mx"))
+        F.min("_bdate").alias("first_purchase"), F.max("_bdate").alias("last_purchase")))
 
 
 def quintile_score(df: DataFrame, part_cols, value_col: str, tiebreak, out_col: str, q: int = QUANTILES) -> DataFrame:
@@ -125,26 +130,32 @@ def month_end(d: dt.date) -> dt.date:
     return nxt - dt.timedelta(days=1)
 
 
-def month_ends(start: dt.date, end: dt.date) -> F.Column:
-    """Array of month-end dates from the month of ``start`` to the month of ``end``."""
-    return F.transform(F.sequence(F.trunc(F.lit(start), "month"), F.trunc(F.lit(end), "month"),
-                                  F.expr("INTERVAL 1 MONTH")), lambda d: F.last_day(d))
-
-
 def backfill_ltv(rows: DataFrame, first_month_end: dt.date, last_month_end: dt.date) -> DataFrame:
-    """Lifetime value as of every month end, set-based.
+    """Lifetime value as of every month end, by running totals.
 
-    Ticket rows are first reduced to booking x ticket-month partials; each partial is then
-    copied to the month ends at or after its month (a generator, not a join), so one pass
-    yields every snapshot.
-    """
+    Tickets are reduced to what each booking adds in a month, and those to a customer's changes per
+    month.  The totals up to a change hold for the month ends before the next one, so rows are
+    copied only to become results."""
     r = rows.filter(F.col("created_at") < F.lit(last_month_end + dt.timedelta(days=1)).cast("timestamp"))
-    part = r.groupBy("identifier", "currency", "flight_booking_id",
-                     F.last_day(utc_date("created_at")).alias("_me")).agg(
-        F.sum("netfare").alias("netfare"), F.max("pax_no").alias("pax_no"), F.min("booking_date").alias("booking_date"))
-    seq = F.filter(month_ends(first_month_end, last_month_end), lambda d: d >= F.col("_me"))
-    ex = part.withColumn("as_of", F.explode(seq)).drop("_me")
-    return customer_ltv(ex, group_cols=("as_of",))
+    month = F.greatest(F.last_day(utc_date("created_at")), F.lit(first_month_end))
+    part = r.groupBy("identifier", "currency", "flight_booking_id", month.alias("month")).agg(
+        F.sum("netfare").alias("netfare"), F.max("pax_no").alias("pax"), F.min("booking_date").alias("booking_date"))
+    earlier = Window.partitionBy("identifier", "currency", "flight_booking_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    most = F.coalesce(F.max("pax").over(earlier), F.lit(0))
+    part = part.select("*", F.greatest(F.col("pax") - most, F.lit(0)).alias("more_pax"), (F.count(F.lit(1)).over(earlier) == 0).cast("long").alias("is_new"))
+    changes = part.groupBy("identifier", "currency", "month").agg(
+        F.sum("is_new").alias("bookings"), F.sum("netfare").alias("netfare"), F.sum("more_pax").alias("pax"),
+        F.min("booking_date").alias("first"), F.max("booking_date").alias("last"))
+    by_month = Window.partitionBy("identifier", "currency").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.lit(last_month_end))
+    totals = changes.select(
+        "identifier", "currency", "month", F.last_day(until).alias("until"), F.sum("bookings").over(so_far).alias("frequency"),
+        round2(F.sum("netfare").over(so_far)).alias("revenue"), F.sum("pax").over(so_far).cast("bigint").alias("pax"),
+        F.min("first").over(so_far).alias("first_purchase"), F.max("last").over(so_far).alias("last_purchase"))
+    firsts = F.sequence(F.trunc("month", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))
+    as_of = totals.withColumn("as_of", F.explode(F.transform(firsts, lambda d: F.last_day(d)))).drop("month", "until")
+    return with_recency(as_of, group_cols=("as_of",))
 
 
 # Segment rules on (r, f, m) scores, first match wins.

@@ -8,7 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import lake
+from tarmac.functions.frames import union_all
+from tarmac.operators import keys, lake
 from tarmac.sources.tables import read
 
 # Date column that dates each source table's rows (None: the table carries no date).
@@ -91,7 +92,6 @@ def ingest_registry_update(spark: SparkSession, folder: str, registry: DataFrame
                             F.countDistinct("id").alias("distinct_ids")).select(
             F.lit(t).alias("table_name"), F.lit(c).alias("capture_column"), F.lit(days).alias("overlap_days"),
             "last_captured", "row_count", "distinct_ids", F.lit(run_at).cast("timestamp").alias("run_at")))
-    from tarmac.functions.frames import union_all
     run = union_all(infos)
     current, replaced = lake.update_registry(registry.filter("is_current").drop("is_current") if registry else None, run)
     current = current.withColumn("is_current", F.lit(True))
@@ -118,5 +118,48 @@ def overlap_window_reload(spark: SparkSession, folder: str, registry: DataFrame
         last = reg.filter(F.col("table_name") == t).agg(F.max("last_captured")).first()[0]
         w = df.filter(F.col(c) >= F.date_sub(F.to_date(F.lit(last)), days).cast("timestamp"))
         out.append(w.select(F.lit(t).alias("table_name"), "id", F.col(c).alias("captured_ts")))
-    from tarmac.functions.frames import union_all
     return union_all(out)
+
+
+#: Declared links: table, referenced table, column -> referenced column.
+LINKS = (
+    ("bookings", "app_users", {"user_id": "id"}),
+    ("booking_details", "bookings", {"flight_booking_id": "id"}),
+    ("payments", "bookings", {"flight_booking_id": "id"}),
+    ("tickets", "bookings", {"flight_booking_id": "id"}),
+    ("programme_items", "programme_items", {"parent_id": "id"}),
+    ("crew_leaves", "leave_types", {"absence_type": "absence_type", "category_id": "category_id"}),
+)
+#: Values that stand for no reference: guests have user 0.
+NO_REFERENCE = {"user_id": 0}
+
+
+def source_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing references, orphans, unused keys and the most used key of each declared link."""
+    rows = [keys.audit_link(read(spark, folder, child), read(spark, folder, parent), cols, NO_REFERENCE).select(
+        F.lit(child).alias("table_with_fk"), F.lit(parent).alias("references_table"),
+        F.lit(", ".join(f"{c} -> {k}" for c, k in cols.items())).alias("column_mappings"), "*") for child, parent, cols in LINKS]
+    return union_all(rows)
+
+
+def _link_sql(child: str, parent: str, cols: dict[str, str]) -> str:
+    mine, theirs = ", ".join(cols), ", ".join(cols.values())
+    linked = " AND ".join([f"{c} IS NOT NULL" for c in cols] + [f"{c} <> {v}" for c, v in NO_REFERENCE.items() if c in cols])
+    known = f"({mine}) IN (SELECT ({theirs}) FROM {parent})" if len(cols) > 1 else f"{mine} IN (SELECT {theirs} FROM {parent})"
+    return f"""
+SELECT '{child}' AS table_with_fk, '{parent}' AS references_table, '{", ".join(f"{c} -> {k}" for c, k in cols.items())}' AS column_mappings,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {child})) AS row_count,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {child}) WHERE NOT ({linked})) AS unlinked_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {child}) WHERE {linked} AND NOT {known}) AS orphan_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT {theirs} FROM {parent} EXCEPT SELECT {mine} FROM {child} WHERE {linked})) AS unused_keys,
+  (SELECT coalesce(max(n), 0) FROM (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM {child}) WHERE {linked} AND {known} GROUP BY {mine})) AS max_rows_per_key"""
+
+
+SOURCE_KEY_AUDIT_SQL = "\nUNION ALL".join(_link_sql(*link) for link in LINKS)
+
+
+def table_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile of every source table with its key columns, found in the data; null for tables
+    without a key of up to two columns."""
+    found = [(t, ", ".join(keys.find_key(read(spark, folder, t))) or None) for t in DATE_COLUMNS]
+    return source_table_profile(spark, folder).join(spark.createDataFrame(found, "table_name string, key_columns string"), "table_name")
