@@ -39,9 +39,11 @@ def find(text: str) -> list[dict]:
             continue
         spans += [{"kind": kind, "start": m.start(), "end": m.end(), "value": m[1]}
                   for m in pattern.finditer(text) if len(m[1]) >= LEAST[kind]]
-    taken = sorted((s["start"], s["end"]) for s in spans)
-    for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in taken):
+    taken, at, reach = sorted((s["start"], s["end"]) for s in spans), 0, 0
+    for m in CANDIDATE.finditer(text):  # both in order of start; reach: the furthest end so far
+        while at < len(taken) and taken[at][0] < m.end():
+            reach, at = max(reach, taken[at][1]), at + 1
+        if reach <= m.start():
             spans.append({"kind": "", "start": m.start(), "end": m.end(), "value": m[0]})
     return spans
 

@@ -93,6 +93,18 @@ def test_secrets_learn_the_format_of_credentials(spark):
     assert clean[61] == 'Token: "[SECRET]"' and clean[60].startswith("our key [SECRET] here, not order")
 
 
+def test_candidates_are_those_that_no_pattern_covers():
+    rng = random.Random(15)  # made-up strings; 30,000 of them take long if each is held against all others
+    parts = [rng.choice(["".join(rng.choices("0123456789abcdef", k=20)), "".join(rng.choices("ABCxyz789", k=18)) + "7a", "token=abcdef123456+/x", "word"]) for _ in range(30_000)]
+    for text in (" ".join(parts[:300]), " ".join(parts)):
+        spans = secrets.find(text)
+        if len(text) < 10_000:
+            taken = [(s["start"], s["end"]) for s in spans if s["kind"]]
+            assert [(s["start"], s["end"]) for s in spans if not s["kind"]] == [
+                m.span() for m in secrets.CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, b in taken)]
+    assert len(spans) > 20_000
+
+
 def test_personal_data_follows_the_strict_patterns(spark):
     text = "é a.b@c.de._x@d.ef 1.2.3.4.5.6.7.8 300.1.1.1 or 4539 1488 0343 6467, 4539148803436468 +1 (555) 010-9999 x"  # made up
     spans = personal_data.personal_data(docs_of(spark, [text, None])).orderBy("doc_id").collect()
