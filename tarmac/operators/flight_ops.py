@@ -130,6 +130,33 @@ def leave_conflicts(leaves: DataFrame, crew: DataFrame) -> DataFrame:
     return d.join(crew, ["employee_id", "programme_date"], "inner")
 
 
+def overlapping(left: DataFrame, right: DataFrame, key: str, days: int = 32) -> DataFrame:
+    """Pairs of rows of one ``key`` whose intervals (``start_date`` to ``end_date``, both included) share a day.
+
+    Each interval goes to the spans of ``days`` days that it touches, and rows meet by key and span:
+    no row per day, and no key's rows all paired.  A pair is taken in the span in which the later of
+    both starts.  Intervals that end before they start overlap nothing."""
+    span = lambda d: F.floor(F.unix_date(d) / days)
+    binned = lambda df, name: (df.filter("start_date <= end_date").withColumn("_span", F.explode(F.sequence(span("start_date"), span("end_date")))).alias(name))
+    later = F.greatest("l.start_date", "r.start_date")
+    return binned(left, "l").join(binned(right, "r"), [key, "_span"]).filter(
+        (later <= F.least("l.end_date", "r.end_date")) & (span(later) == F.col("_span")))
+
+
+def leave_assignment(leaves: DataFrame, crew: DataFrame) -> DataFrame:
+    """``leaves`` with ``assignment``: what each overlaps among the employee's programmed flights
+    ('Programmed') and roster duties ('Roster': absences that the roster has and this one is not from),
+    'Both' or 'Not Assigned'."""
+    flights = crew.select("employee_id", F.col("programme_date").alias("start_date"), F.col("programme_date").alias("end_date"), F.lit(False).alias("duty")).distinct()
+    duties = leaves.filter("source = 'roster'").select("employee_id", "start_date", "end_date", F.lit(True).alias("duty")).distinct()
+    met = (overlapping(leaves.select("leave_id", "employee_id", "start_date", "end_date", "source"), flights.unionByName(duties), "employee_id")
+           .filter(~F.col("duty") | (F.col("source") != "roster"))
+           .groupBy("leave_id").agg(F.bool_or("duty").alias("_roster"), F.bool_or(~F.col("duty")).alias("_flight")))
+    tag = (F.when(F.col("_flight") & F.col("_roster"), "Both").when(F.col("_roster"), "Roster")
+           .when(F.col("_flight"), "Programmed").otherwise("Not Assigned"))
+    return leaves.join(met, "leave_id", "left").withColumn("assignment", tag).drop("_roster", "_flight")
+
+
 def conflict_summary(conflicts: DataFrame) -> DataFrame:
     return conflicts.groupBy("employee_id").agg(
         F.countDistinct("programme_date").alias("conflict_days"), F.max("programme_date").alias("last_conflict"),

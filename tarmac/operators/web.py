@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import (engagement_text, normalised_path, round2, route_parts, safe_ratio,
                                       source_part)
+from tarmac.functions.frames import with_scalar
 
 REPORT_DIMS = ("report_date", "property", "event_name", "page_path", "source_medium", "device_category", "country")
 COUNT_METRICS = ("total_users", "new_users", "active_users", "sessions", "event_count", "engagement_duration")
@@ -176,19 +177,29 @@ def page_source_engagement(typed: DataFrame) -> DataFrame:
 FOOTER_NAV = (("Home", "/"), ("Blog", "/blog"), ("Flights", "/flights"), ("Search", "/search"))
 
 
+def contained_entries(paths: DataFrame, nav: DataFrame) -> DataFrame:
+    """The longest ``nav_path`` that each different ``path`` contains, with its ``title``; of equally long
+    ones the first in the alphabet.  The root entry is only in the root path.
+
+    Each path yields its pieces that start at a slash and are as long as some entry, and pieces meet
+    entries by equality, so thousands of entries cost no more comparisons than a few."""
+    lengths = with_scalar(paths.select("path").distinct(), nav, F.collect_set(F.length("nav_path")), "_lengths")
+    starts = F.filter(F.sequence(F.lit(1), F.length("path")), lambda i: F.substring(F.col("path"), i, F.lit(1)) == "/")
+    pieces = F.array_distinct(F.flatten(F.transform(starts, lambda i: F.transform("_lengths", lambda n: F.substring(F.col("path"), i, n)))))
+    found = lengths.filter("path != ''").select("path", F.explode(pieces).alias("nav_path")).join(nav, "nav_path")
+    found = found.filter((F.col("nav_path") != "/") | (F.col("path") == "/"))
+    best = found.groupBy("path").agg(F.min(F.struct((-F.length("nav_path")).alias("_n"), "nav_path", "title")).alias("b"))
+    return best.select("path", "b.nav_path", "b.title")
+
+
 def footer_clicks(typed: DataFrame, spark, nav=FOOTER_NAV) -> DataFrame:
     """Attribute clicked URLs to footer entries by containment (case-insensitive) and total
     clicks per day and title.  A click that contains several entries goes to the longest
-    (most specific) one; the root entry only takes exact root clicks.  The navigation table
-    is a handful of configured rows, so the containment join is a broadcast nested loop
-    against it, never against data."""
+    (most specific) one; the root entry only takes exact root clicks."""
     n = spark.createDataFrame(list(nav), "title string, nav_path string")
     c = typed.filter(F.col("event_name") == "click").withColumn("path", normalised_path("page_path"))
     c = c.withColumn("path", F.when(F.col("path") == "", "/").otherwise(F.col("path")))
-    cond = F.when(F.col("nav_path") == "/", F.col("path") == "/").otherwise(F.col("path").contains(F.col("nav_path")))
-    j = c.join(F.broadcast(n), cond, "inner")
-    w = Window.partitionBy("report_date", "property", "page_path", "source_medium", "device_category", "country")
-    j = j.withColumn("_best", F.max(F.length("nav_path")).over(w)).filter(F.length("nav_path") == F.col("_best"))
+    j = c.join(contained_entries(c, n), "path")
     j = j.withColumn("secondary", F.col("path") != F.col("nav_path")) \
          .withColumn("sub_page", F.when(F.col("secondary"), F.initcap(F.regexp_replace(
              F.element_at(F.split("path", "/"), -1), "-", " "))))

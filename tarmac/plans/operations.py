@@ -277,19 +277,10 @@ def crew_clearance_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leave_roster_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Each leave tagged by what it overlaps: programmed flights of the employee ('Programmed'),
-    projected roster duties (leaves whose source is the roster and that overlap another
-    source's record, 'Roster'), both, or 'Not Assigned'."""
-    leaves = read(spark, folder, "crew_leaves")
-    conf = fo.leave_conflicts(leaves, _crew(spark, folder)).select("leave_id").distinct().withColumn("_prog", F.lit(True))
-    days = fo.leave_days(leaves).select("leave_id", "employee_id", "leave_date", "source")
-    roster = days.filter(F.col("source") == "roster").select("employee_id", "leave_date").distinct()
-    other = days.filter(F.col("source") != "roster").join(roster, ["employee_id", "leave_date"], "inner") \
-        .select("leave_id").distinct().withColumn("_roster", F.lit(True))
-    j = leaves.join(conf, "leave_id", "left").join(other, "leave_id", "left")
-    tag = (F.when(F.col("_prog") & F.col("_roster"), "Both").when(F.col("_roster"), "Roster")
-           .when(F.col("_prog"), "Programmed").otherwise("Not Assigned"))
-    return j.select("leave_id", "employee_id", "absence_type", "source", "start_date", "end_date", tag.alias("assignment"))
+    """Each leave tagged by what it overlaps: programmed flights of the employee, roster duties, both
+    or neither."""
+    return fo.leave_assignment(read(spark, folder, "crew_leaves"), _crew(spark, folder)).select(
+        "leave_id", "employee_id", "absence_type", "source", "start_date", "end_date", "assignment")
 
 
 def training_catalogue_match(spark: SparkSession, folder: str) -> DataFrame:
