@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import identity_key, lower_trim
+from tarmac.operators.sales import gender_from_title
 
 # First label of the mail domain that marks a personal (not business) address.
 PERSONAL_DOMAINS = ("gmail", "yahoo", "outlook", "hotmail", "icloud", "ymail", "live")
@@ -121,8 +122,9 @@ def repeat_status(bookings: DataFrame) -> DataFrame:
 def guest_deviation(bookings: DataFrame, users: DataFrame) -> DataFrame:
     """Guest bookings by people already registered (matching e-mail or contact) before."""
     by_email, by_contact = _account_keys(users)
+    own = F.concat(F.lit("\n"), F.col("id").cast("string"))  # matches nothing, so guests without a key are spread over all tasks
     g = (bookings.filter(F.col("user_id") == 0)
-         .withColumn("_ekey", lower_trim("email")).withColumn("_ckey", F.trim("contact")))
+         .withColumn("_ekey", F.coalesce(lower_trim("email"), own)).withColumn("_ckey", F.coalesce(F.trim("contact"), own)))
     g = g.join(by_email.select("_ekey", "_email_reg"), "_ekey", "left")
     g = g.join(by_contact.select("_ckey", "_contact_reg"), "_ckey", "left")
     reg = F.least("_email_reg", "_contact_reg")
@@ -148,3 +150,30 @@ def similarity_class(bookings: DataFrame, users: DataFrame) -> DataFrame:
            .when(F.col("bc") == F.col("uc"), "Contact")
            .otherwise("BothDiff"))
     return j.withColumn("similarity", cls).drop("_uid", "_ue", "_uc")
+
+
+def buyers(bookings: DataFrame, users: DataFrame, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Who made each booking: the account, if there is one, with its age group, the identifier, how
+    they bought, and whether a guest had an account before (``deviate``)."""
+    known = F.col("user_id") != 0
+    b = guest_deviation(bookings, users).drop("registered_at").unionByName(
+        bookings.filter(known | F.col("user_id").isNull()).withColumn("deviate", F.lit(0)))
+    _, band = age_group("_born", as_of)
+    accounts = users.withColumn("_born", parse_calendar_dob()).select(
+        F.col("id").alias("_aid"), lower_trim("email").alias("_mail"), gender_from_title("title").alias("_gender"), band.alias("_band"))
+    b = login_guest_split(b, users).join(accounts, F.coalesce("matched_user_id", -F.col("id") - 1) == F.col("_aid"), "left")
+    filled = lambda c: F.nullif(c, F.lit(""))
+    b = b.withColumn("identifier", F.coalesce(filled(F.col("_mail")), filled(lower_trim("email")), filled(F.trim("contact"))))
+    return b.select(
+        "id", F.col("matched_user_id").alias("account_id"), "identifier", F.col("customer_kind").alias("user_status"),
+        F.when(F.col("user_id") == 0, "Guest").otherwise("Login").alias("transaction_mode"), "deviate", user_type()[0].alias("user_type"),
+        F.when(F.coalesce("_gender", F.lit("Other")) == "Other", gender_from_title("title")).otherwise(F.col("_gender")).alias("gender"),
+        F.coalesce("_band", F.lit("Unknown")).alias("age_group"))
+
+
+def with_repetition(customers: DataFrame) -> DataFrame:
+    """Adds the number of bookings with the same identifier, and New, Repeat or unidentified."""
+    counts = customers.filter(F.col("identifier").isNotNull()).groupBy(F.col("identifier").alias("_who")).agg(F.count_distinct("id").alias("repetition"))
+    own = F.concat(F.lit("\n"), F.col("id").cast("string"))
+    status = F.when(F.col("repetition").isNull(), "unidentified").when(F.col("repetition") > 1, "Repeat").otherwise("New")
+    return customers.join(counts, F.coalesce("identifier", own) == F.col("_who"), "left").drop("_who").withColumn("customer_status", status)

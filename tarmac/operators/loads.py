@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tarmac.functions.frames import cut_lineage, latest_by
+from tarmac.functions.frames import cut_lineage, join_on_keys, latest_by
 from tarmac.operators import lake
 from tarmac.sources.parts import read_parts, write_parts
 
@@ -61,3 +61,19 @@ def merge_rows(batch: DataFrame, path: str, keys, version_col: str | None = None
         changed = merged.filter(F.col("_bucket").isin(sorted({r["_bucket"] for r in changes})))
         write_parts(changed.drop("change_kind", "_bucket"), path, bucket, keep="others")
     return {kind: sum(r["count"] for r in changes if r["change_kind"] == kind) for kind in ("new", "updated")}
+
+
+def append_snapshots(snapshots: DataFrame, path: str, keys, as_of: str = "as_of") -> int:
+    """Append the rows whose combination of ``keys`` isn't stored from any date; returns their number.
+
+    Snapshots of several dates can come in one run: each combination is added at its first date, as
+    runs date by date would do."""
+    stored = read_parts(snapshots.sparkSession, path)
+    new = latest_by(snapshots, keys, [as_of], ascending=True)
+    if stored is not None:
+        new = join_on_keys(new, stored.select(*keys), keys, "left_anti")
+    new = cut_lineage(new)
+    rows = new.count()
+    if rows:
+        write_parts(new, path, F.col(as_of), keep="all")
+    return rows

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import device, lower_trim, utc_date
+from tarmac.functions.frames import cut_lineage
 
 
 def stage_dropout(bookings: DataFrame, details: DataFrame, payments: DataFrame, tickets: DataFrame,
@@ -146,3 +147,49 @@ def with_account(bookings: DataFrame, users: DataFrame) -> DataFrame:
     known = F.coalesce(F.col("user_id") != 0, F.lit(False)) | F.col("email").isNotNull() | F.col("contact").isNotNull()
     return (b.withColumn("traceable", known).withColumn("account_id", account["id"]).withColumn("account_email", account["email"])
             .withColumn("account_contact", account["contact"]).drop(*[f"_{k}_{c}" for k in ("key", "by") for c in keys]))
+
+
+#: Stages in the order of a booking; a completed one comes last.
+STAGE_ORDER = ("detail", "payment", "ticket")
+
+
+def same_day_retries(failed: DataFrame, attempts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who tried again on the day of a failed booking and got further, and who did not.
+
+    ``failed`` comes from ``with_account``; ``attempts`` are all bookings (id, booking_date,
+    failed_stage, created_at, device, email, contact, user_id, sectors, ticketed).  Returns a row per
+    day, stage and person with both sides' bookings, and the failed bookings without a retry.
+
+    Both sides meet on day and key.  What a key reached on a day is known before the join, and
+    each person joins once per key, not once per failed booking, so a travel desk's bookings are
+    never paired with each other."""
+    place = lambda c: F.coalesce(F.array_position(F.array(*map(F.lit, STAGE_ORDER)), F.col(c)).try_cast("int"), F.lit(len(STAGE_ORDER) + 1))
+    entry = lambda kind, value: F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("key"))
+    entries = lambda *pairs: F.explode(F.array_distinct(F.filter(F.array(*[entry(k, v) for k, v in pairs]), lambda e: e["key"].isNotNull())))
+    meet = ["booking_date", "kind", "key"]
+
+    user = F.when(F.col("user_id") != 0, F.col("user_id"))
+    nameless = F.col("email").isNull() & F.col("contact").isNull()
+    tried = attempts.withColumn("reached", place("failed_stage")).filter("reached > 1").select(
+        "*", entries(("email", F.col("email")), ("contact", F.col("contact")), ("user", user)).alias("_e")).select("*", "_e.*")
+    person = F.coalesce("account_email", "email", "contact", "account_contact", F.col("user_id").cast("string"))
+    lost = failed.withColumn("stage", place("failed_stage")).withColumn("person", person).select("*", entries(
+        ("email", F.col("email")), ("email", F.col("account_email")), ("contact", F.col("account_contact")),
+        ("contact", F.when(F.col("email") == F.col("account_email"), F.col("contact"))),
+        ("user", F.when(nameless, user))).alias("_e")).select("*", "_e.*")
+
+    furthest = tried.groupBy(*meet).agg(F.max("reached").alias("furthest"))
+    hits = cut_lineage(lost.join(furthest, meet).filter("furthest > stage").select(
+        *meet, "failed_stage", "stage", "person", "id", "created_at", "device", "email"))
+    sorted_set = lambda c: F.sort_array(F.collect_set(c))
+    group = ["booking_date", "failed_stage", "person"]
+    before = hits.groupBy(*group).agg(
+        sorted_set("id").alias("failed_bookings"), sorted_set("created_at").alias("failed_at"),
+        sorted_set("device").alias("failed_devices"), F.collect_set("email").alias("_people"))
+    after = (hits.select(*meet, "failed_stage", "stage", "person").distinct()
+             .join(tried.drop("failed_stage"), meet).filter("reached > stage").groupBy(*group).agg(
+                 sorted_set("id").alias("passed_bookings"), sorted_set("created_at").alias("passed_at"),
+                 sorted_set("device").alias("passed_devices"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("sectors")))).alias("passed_sectors"),
+                 F.collect_set("email").alias("_others"), F.max("ticketed").alias("ticketed")))
+    people = before.join(after, group).withColumn("people", F.array_sort(F.array_union("_people", "_others"))).drop("_people", "_others")
+    return people, failed.join(hits.select("id"), "id", "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import identity_key, round2, utc_date
-from tarmac.functions.frames import cut_lineage, join_on_keys, ordered_position
+from tarmac.functions.frames import cut_lineage, join_on_keys, ordered_position, with_scalar
 from tarmac.operators.sales import consolidate_bookings
 
 QUANTILES = 5
@@ -216,6 +216,16 @@ def segment_history(snapshots: DataFrame, latest: dt.date | None = None) -> Data
             .drop("_prev_cat", "_prev_rev", "_prev_freq", "_prev_pax", "_last"))
 
 
+def snapshot_changes(stored: DataFrame) -> DataFrame:
+    """Marks stored snapshots whose score differs from the customer's one before (``changed``), those
+    of them from the latest date of the whole table, and each customer's latest row."""
+    w = Window.partitionBy("identifier", "currency").orderBy("as_of")
+    s = with_scalar(stored, stored, F.max("as_of"), "_latest")
+    changed = F.coalesce(F.lag("rfm_score").over(w) != F.col("rfm_score"), F.lit(False))
+    return (s.withColumn("changed", changed).withColumn("changed_this_month", F.col("changed") & (F.col("as_of") == F.col("_latest")))
+            .withColumn("is_current", F.lead("as_of").over(w).isNull()).drop("_latest"))
+
+
 def sector_preference(rows: DataFrame) -> DataFrame:
     """Per customer x currency x direction-free sector pair: purchases, latest purchase,
     rank by recency, number of pairs and Single / Multi."""

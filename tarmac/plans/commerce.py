@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.columns import device, identity_key, round2, utc_date
 from tarmac.operators import customer, recovery, sales
 from tarmac.sources.parts import read_parts, table_home, write_parts
+from tarmac.sources.sinks import publish, read_current
 from tarmac.sources.tables import read
 
 
@@ -377,3 +378,47 @@ def guest_repeat_identifier(spark: SparkSession, folder: str) -> DataFrame:
                     cnt.alias("purchases"),
                     F.when(ident.isNull(), "unidentified").when(cnt > 1, "Repeat").otherwise("New").alias(
                         "repeat_status"))
+
+
+def customer_master_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every sale (booking, sector and currency) with who bought it: account, identifier, guest or
+    login, new or repeat, private or business, gender and age group.
+
+    Writes the customers of all sold bookings to the table ``customers`` under ``out``, and from
+    that the reporting table ``master``, which is returned.  Each ticket counts once."""
+    out = out or table_home(spark, "customer_master", folder)
+    tickets = read(spark, folder, "tickets").select("id", "flight_booking_id", "sector", "currency", "netfare").dropDuplicates(["id"])
+    sold = tickets.select(F.col("flight_booking_id").alias("id")).distinct()
+    bookings = sales.consolidate_bookings(read(spark, folder, "bookings")).join(sold, "id", "left_semi")
+    publish(customer.buyers(bookings, read(spark, folder, "app_users")), f"{out}/customers")
+    customers = customer.with_repetition(read_current(spark, f"{out}/customers"))
+    revenue = tickets.groupBy("flight_booking_id", "sector", "currency").agg(round2(F.sum("netfare")).alias("revenue"))
+    publish(revenue.join(customers, F.col("flight_booking_id") == F.col("id")).select(
+        "flight_booking_id", "sector", "currency", "account_id", "identifier", "user_status", "transaction_mode", "deviate",
+        "customer_status", "repetition", "user_type", "gender", "age_group", "revenue"), f"{out}/master")
+    return read_current(spark, f"{out}/master")
+
+
+def _gender_sql(title: str) -> str:
+    return (f"CASE WHEN {title} IN ('Mr.', 'Mstr', 'Mstr.', 'Mr') THEN 'Male' "
+            f"WHEN {title} IN ('Miss', 'Miss.', 'Mrs', 'Mrs.', 'Ms', 'Ms.') THEN 'Female' ELSE 'Other' END")
+
+
+CUSTOMER_MASTER_BUILD_SQL = f"""
+WITH t AS (SELECT flight_booking_id, sector, currency, round(sum(netfare), 2) AS revenue FROM (SELECT DISTINCT * FROM tickets) GROUP BY ALL),
+l AS ({LOGIN_GUEST_SPLIT_SQL}), d AS ({GUEST_DEVIATION_SQL}), a AS ({AGE_GROUP_BANDS_SQL}),
+c AS (SELECT b.id, b.user_id, l.matched_user_id AS account_id, l.customer_kind AS user_status, coalesce(d.deviate, 0) AS deviate,
+    coalesce(nullif(lower(trim(u.email)), ''), nullif(lower(trim(b.email)), ''), nullif(trim(b.contact), '')) AS identifier,
+    coalesce(nullif({_gender_sql('u.title')}, 'Other'), {_gender_sql('b.title')}) AS gender, coalesce(a.age_group, 'Unknown') AS age_group
+  FROM ({_CONSOLIDATED_SQL}) b JOIN l ON l.id = b.id LEFT JOIN d ON d.id = b.id LEFT JOIN app_users u ON u.id = l.matched_user_id
+  LEFT JOIN a ON a.id = l.matched_user_id WHERE b.id IN (SELECT flight_booking_id FROM tickets)),
+n AS (SELECT identifier, count(*) AS repetition FROM c WHERE identifier IS NOT NULL GROUP BY 1)
+SELECT t.flight_booking_id, t.sector, t.currency, account_id, c.identifier, user_status,
+  CASE WHEN user_id = 0 THEN 'Guest' ELSE 'Login' END AS transaction_mode, deviate::INT AS deviate,
+  CASE WHEN repetition IS NULL THEN 'unidentified' WHEN repetition > 1 THEN 'Repeat' ELSE 'New' END AS customer_status, repetition,
+  CASE WHEN c.identifier IS NULL THEN NULL
+       WHEN NOT contains(c.identifier, '@') OR split_part(split_part(c.identifier, '@', 2), '.', 1)
+         IN ('gmail', 'yahoo', 'outlook', 'hotmail', 'icloud', 'ymail', 'live') THEN 'Individual' ELSE 'Business' END AS user_type,
+  gender, age_group, revenue
+FROM t JOIN c ON c.id = t.flight_booking_id LEFT JOIN n ON n.identifier = c.identifier
+"""

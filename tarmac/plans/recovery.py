@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tarmac.operators import recovery
 from tarmac.operators.sales import consolidate_bookings
 from tarmac.plans.commerce import _CONSOLIDATED_SQL
+from tarmac.functions.columns import device, lower_trim
 from tarmac.functions.frames import cut_lineage
+from tarmac.sources.parts import table_home, write_parts
 from tarmac.sources.sinks import publish_all
 from tarmac.sources.tables import read
 
@@ -113,3 +115,50 @@ def publish_booking_followup(spark: SparkSession, folder: str, out: str, day: dt
     """Write traceable and untraceable abandoned bookings as separate tables."""
     rows = cut_lineage(abandoned_booking_followup(spark, folder, day))
     return publish_all({"traceable": rows.filter("traceable"), "untraceable": rows.filter("not traceable")}, out)
+
+
+def recovered_customers_daily(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per day, failed stage and person: the failed bookings, the retries of the same day that got
+    further, and whether a ticket came of them.
+
+    Failed bookings without such a retry are written to ``out``, with one part per stage."""
+    clean = lambda c: F.nullif(c, F.lit(""))
+    sectors = read(spark, folder, "booking_details").groupBy(F.col("flight_booking_id").alias("id")).agg(F.collect_set("sector_pair").alias("sectors"))
+    ticketed = read(spark, folder, "tickets").select(F.col("flight_booking_id").alias("id")).distinct().withColumn("ticketed", F.lit(True))
+    attempts = cut_lineage(_staged(spark, folder).join(sectors, "id", "left").join(ticketed, "id", "left").select(
+        "id", "booking_date", "failed_stage", "created_at", device("type").alias("device"), clean(lower_trim("email")).alias("email"),
+        clean(F.trim("contact")).alias("contact"), "user_id", F.coalesce("sectors", F.expr("array()").cast("array<string>")).alias("sectors"),
+        F.coalesce("ticketed", F.lit(False)).alias("ticketed")))
+    failed = recovery.with_account(attempts.filter(F.col("failed_stage").isNotNull()), read(spark, folder, "app_users"))
+    people, left = recovery.same_day_retries(failed, attempts)
+    write_parts(left.select("id", "booking_date", "failed_stage", "email", "contact", "traceable", "account_id"),
+                out or table_home(spark, "failed_without_retry", folder), F.col("failed_stage"), keep="none")
+    return people.select("booking_date", "failed_stage", "person", "failed_bookings", "passed_bookings", "failed_at", "passed_at",
+                         "failed_devices", "passed_devices", "passed_sectors", "people", "ticketed")
+
+
+RECOVERED_CUSTOMERS_DAILY_SQL = f"""
+WITH a AS (SELECT id, booking_date, created_at, CASE WHEN lower(type) = 'web' THEN 'Web' ELSE 'Mobile' END AS device, user_id,
+    nullif(lower(trim(email)), '') AS email, nullif(trim(contact), '') AS contact,
+    CASE failed_stage WHEN 'detail' THEN 1 WHEN 'payment' THEN 2 WHEN 'ticket' THEN 3 ELSE 4 END AS reached,
+    id IN (SELECT flight_booking_id FROM tickets) AS ticketed FROM {_STAGED_SQL}),
+f AS (SELECT w.*, a.created_at, a.device, a.user_id, a.reached,
+    coalesce(w.account_email, w.email, w.contact, w.account_contact, a.user_id::VARCHAR) AS person
+  FROM ({ABANDONED_BOOKING_FOLLOWUP_SQL}) w JOIN a ON a.id = w.id),
+p AS (SELECT f.booking_date, f.failed_stage, f.person, f.id AS f_id, f.created_at AS f_at, f.device AS f_device, f.email AS f_email,
+    a.id, a.created_at, a.device, a.email, a.ticketed
+  FROM f JOIN a ON a.booking_date = f.booking_date AND a.reached > f.reached AND (
+    a.email = f.email OR a.email = f.account_email OR a.contact = f.account_contact OR (a.contact = f.contact AND f.email = f.account_email)
+    OR (f.email IS NULL AND f.contact IS NULL AND a.user_id = f.user_id AND a.user_id <> 0))),
+s AS (SELECT booking_date, failed_stage, person, list_sort(list(DISTINCT d.sector_pair)) AS sectors
+  FROM p JOIN booking_details d ON d.flight_booking_id = p.id WHERE d.sector_pair IS NOT NULL GROUP BY ALL),
+e AS (SELECT booking_date, failed_stage, person, list_sort(list(DISTINCT email)) AS people FROM (
+    SELECT booking_date, failed_stage, person, f_email AS email FROM p UNION ALL SELECT booking_date, failed_stage, person, email FROM p)
+  WHERE email IS NOT NULL GROUP BY ALL),
+g AS (SELECT booking_date, failed_stage, person, list_sort(list(DISTINCT f_id)) AS failed_bookings, list_sort(list(DISTINCT id)) AS passed_bookings,
+    list_sort(list(DISTINCT f_at)) AS failed_at, list_sort(list(DISTINCT created_at)) AS passed_at,
+    list_sort(list(DISTINCT f_device)) AS failed_devices, list_sort(list(DISTINCT device)) AS passed_devices, bool_or(ticketed) AS ticketed
+  FROM p GROUP BY ALL)
+SELECT g.* EXCLUDE (ticketed), coalesce(s.sectors, []) AS passed_sectors, coalesce(e.people, []) AS people, g.ticketed
+FROM g LEFT JOIN s USING (booking_date, failed_stage, person) LEFT JOIN e USING (booking_date, failed_stage, person)
+"""

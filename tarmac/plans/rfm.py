@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import identity_key, month_start, round2, utc_date
 from tarmac.functions.frames import cut_lineage
-from tarmac.operators import rfm
+from tarmac.operators import loads, rfm
 from tarmac.operators.sales import consolidate_bookings
 from tarmac.plans.commerce import _CONSOLIDATED_SQL, _IDENT
-from tarmac.sources.sinks import publish_all
+from tarmac.sources.parts import new_home, read_parts
+from tarmac.sources.sinks import publish, publish_all
 from tarmac.sources.tables import read
 
 AS_OF = dt.date(2024, 12, 31)
@@ -287,3 +288,32 @@ SELECT flight_booking_id, sector, currency, min(identifier) AS identifier, min(b
   round(sum(netfare), 2) AS revenue, max(pax_no)::INT AS passengers
 FROM ({_ROWS_SQL} AND t.created_at < TIMESTAMPTZ '2025-01-01 00:00:00+00') GROUP BY 1, 2, 3
 """
+
+
+#: A customer's snapshot is stored again only when one of these is new.
+SNAPSHOT_KEYS = ("identifier", "currency", "rfm_score", "revenue")
+
+
+def segment_snapshot_append(spark: SparkSession, folder: str, store: str | None = None, first: dt.date = BACKFILL_FIRST,
+                            last: dt.date = AS_OF) -> DataFrame:
+    """The history of customer segments after the runs of all month ends from ``first`` to ``last``.
+
+    ``store`` is the folder of the history; a run adds only customers whose value or score is new,
+    and writes the current row of every customer to the table ``current`` in it.  Without a
+    ``store`` the history starts anew."""
+    store = store or new_home(spark, "segment_history")
+    snapshots = rfm_month_end_backfill(spark, folder, first, last)
+    loads.append_snapshots(snapshots, f"{store}/history", SNAPSHOT_KEYS)
+    stored = read_parts(spark, f"{store}/history")
+    history = rfm.snapshot_changes(snapshots if stored is None else stored)  # nothing is stored while there are no customers
+    publish(history.filter("is_current").drop("is_current"), f"{store}/current")
+    return history
+
+
+SEGMENT_SNAPSHOT_APPEND_SQL = f"""
+WITH b AS ({RFM_MONTH_END_BACKFILL_SQL}),
+s AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY identifier, currency, rfm_score, revenue ORDER BY as_of) = 1)
+SELECT *, coalesce(rfm_score <> lag(rfm_score) OVER w, false) AS changed, changed AND as_of = max(as_of) OVER () AS changed_this_month,
+  lead(as_of) OVER w IS NULL AS is_current
+FROM s WINDOW w AS (PARTITION BY identifier, currency ORDER BY as_of)
+"""

@@ -29,6 +29,11 @@ def table_home(spark: SparkSession, name: str, source: str) -> str:
     return f"{shared_dir(spark)}/tarmac_tables/{name}/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
 
 
+def new_home(spark: SparkSession, name: str) -> str:
+    """A shared folder for a table ``name`` that starts empty."""
+    return f"{shared_dir(spark)}/tarmac_tables/{name}/{uuid.uuid4().hex}"
+
+
 def folder_name(value: Column) -> Column:
     """A folder name for any text: its bytes, so blanks, case and marks stay apart."""
     return F.coalesce(F.concat(F.lit("s"), F.hex(value.cast("string").cast("binary"))), F.lit("null"))

@@ -1,10 +1,12 @@
 """Load steps on their first run, a rerun, an empty and an unchanged batch, and tables in parts."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from support import data_dir
-from tarmac.operators import loads
+from tarmac.operators import loads, rfm
 from tarmac.plans import commerce
 from tarmac.sources.parts import ledger, read_parts, write_parts
 
@@ -87,3 +89,21 @@ def test_sector_sales_are_replaced_on_a_rerun(spark, tmp_path):
     assert commerce.sector_partitioned_sales(spark, folder, out).count() == first
     sectors = [r[0] for r in read_parts(spark, out).select("sector").distinct().collect()]
     assert sorted(r.part for r in ledger(spark, out) if r.folder) == sorted(sectors)
+
+
+def test_snapshots_are_stored_once_whether_months_come_alone_or_together(spark, tmp_path):
+    keys = ["identifier", "currency", "rfm_score", "revenue"]
+    months = [dt.date(2024, m, 28) for m in range(1, 5)]
+    # made up: "back" returns to an earlier score with unchanged revenue, "none" has no identifier
+    scores = {"back": ["111", "222", "111", "111"], "same": ["555"] * 4, "up": ["111", "111", "333", "444"], None: ["111"] * 4}
+    rows = [(d, who, "NPR", s, 10.0) for who, all_ in scores.items() for d, s in zip(months, all_)]
+    df = spark.createDataFrame(rows, "as_of date, identifier string, currency string, rfm_score string, revenue double")
+    alone, together = str(tmp_path / "alone"), str(tmp_path / "together")
+    assert [loads.append_snapshots(df.filter(F.col("as_of") == d), alone, keys) for d in months] == [4, 1, 1, 1]
+    assert [loads.append_snapshots(df, together, keys) for _ in range(2)] == [7, 0]
+    stored = [{tuple(r) for r in read_parts(spark, p).select(*df.columns).collect()} for p in (alone, together)]
+    assert stored[0] == stored[1]
+    marks = {(r["identifier"], r["as_of"].month): (r["changed"], r["changed_this_month"], r["is_current"])
+             for r in rfm.snapshot_changes(read_parts(spark, alone)).collect()}
+    assert marks == {("back", 1): (False, False, False), ("back", 2): (True, False, True), ("same", 1): (False, False, True), (None, 1): (False, False, True),
+                     ("up", 1): (False, False, False), ("up", 3): (True, False, False), ("up", 4): (True, True, True)}
