@@ -77,3 +77,17 @@ def append_snapshots(snapshots: DataFrame, path: str, keys, as_of: str = "as_of"
     if rows:
         write_parts(new, path, F.col(as_of), keep="all")
     return rows
+
+
+def refresh(source: DataFrame, path: str, key: str | None, date_col: str | None, version_col: str | None = None, overlap_days: int = 15) -> dict:
+    """Bring a stored table up to date: source rows dated from ``overlap_days`` before the latest stored
+    date on are merged by ``key``.  A table without key is replaced.  Returns the rows read, and the
+    keys inserted and updated."""
+    if key is None:
+        write_parts(source, path, F.lit("all"), keep="none")
+        return {"rows_read": source.count(), "inserted": None, "updated": None}
+    stored = read_parts(source.sparkSession, path)
+    last = None if stored is None else stored.agg(F.max(date_col)).first()[0]
+    late = source if last is None else lake.overlap_window(source, date_col, last, overlap_days)
+    changes = merge_rows(late, path, key, version_col)
+    return {"rows_read": late.count(), "inserted": changes["new"], "updated": changes["updated"]}

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.frames import union_all
-from tarmac.operators import keys, lake
+from tarmac.operators import keys, lake, loads
+from tarmac.sources.parts import read_parts, write_parts
 from tarmac.sources.tables import read
 
 # Date column that dates each source table's rows (None: the table carries no date).
@@ -163,3 +164,38 @@ def table_keys(spark: SparkSession, folder: str) -> DataFrame:
     without a key of up to two columns."""
     found = [(t, ", ".join(keys.find_key(read(spark, folder, t))) or None) for t in DATE_COLUMNS]
     return source_table_profile(spark, folder).join(spark.createDataFrame(found, "table_name string, key_columns string"), "table_name")
+
+
+#: Stored tables of the scheduled refresh: key, and the column that tells versions of a row apart.
+REFRESHED_TABLES = {
+    "bookings": ("id", "updated_at"), "programme_items": ("id", "updated_at"), "flight_legs": ("id", None),
+    "crew_leaves": ("leave_id", None), "web_report_rows": (None, None),
+}
+_RUN = "table_name string, refreshed boolean, rows_read long, inserted long, updated long, row_count long, captured_until date, error string, run_at timestamp"
+
+
+def refresh_sources(spark: SparkSession, folder: str, home: str, today: dt.date, tables=tuple(REFRESHED_TABLES), recent_days: int = 40) -> DataFrame:
+    """Scheduled refresh of the tables stored under ``home`` from the source tables in ``folder``.
+
+    Tables with rows of the last ``recent_days`` days, and those that store nothing yet, are due.
+    Each table's state goes to the run registry ``home/registry``, which keeps the rows of tables
+    that this run leaves out.  A table that fails keeps its stored rows, its error is recorded, and
+    the run goes on.  Returns the registry's rows of ``tables``."""
+    stored = {t: df for t in tables if (df := read_parts(spark, f"{home}/{t}")) is not None and DATE_COLUMNS[t]}
+    due = set(tables) - set(stored)
+    if stored:
+        due |= {r["table_name"] for r in lake.select_due_tables(lake.table_profile(stored, DATE_COLUMNS), today, recent_days).collect()}
+    run = []
+    for t in tables:
+        done, error = {"rows_read": 0, "inserted": 0, "updated": 0}, None
+        if t in due:
+            try:
+                key, version = REFRESHED_TABLES[t]
+                done = loads.refresh(read(spark, folder, t), f"{home}/{t}", key, DATE_COLUMNS[t], version)
+            except Exception as exc:  # one table's failure must not keep the others from being refreshed
+                error = str(exc).split("\n")[0]
+        now = read_parts(spark, f"{home}/{t}")
+        rows, last = (0, None) if now is None else now.agg(F.count(F.lit(1)), F.to_date(F.max(DATE_COLUMNS[t])) if DATE_COLUMNS[t] else F.lit(None)).first()
+        run.append((t, t in due and error is None, *done.values(), rows, last, error, dt.datetime.now(dt.timezone.utc)))
+    write_parts(spark.createDataFrame(run, _RUN), f"{home}/registry", F.col("table_name"), keep="others")
+    return read_parts(spark, f"{home}/registry", tables)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from support import data_dir
 from tarmac.operators import loads, rfm
 from tarmac.plans import commerce
+from tarmac.plans import lake as lake_jobs
 from tarmac.sources.parts import ledger, read_parts, write_parts
 
 #: Made up rows: id, day of January 2024, version, value.
@@ -107,3 +108,20 @@ def test_snapshots_are_stored_once_whether_months_come_alone_or_together(spark,
              for r in rfm.snapshot_changes(read_parts(spark, alone)).collect()}
     assert marks == {("back", 1): (False, False, False), ("back", 2): (True, False, True), ("same", 1): (False, False, True), (None, 1): (False, False, True),
                      ("up", 1): (False, False, False), ("up", 3): (True, False, False), ("up", 4): (True, True, True)}
+
+
+def test_refresh_goes_on_after_a_failure_and_a_rerun_changes_nothing(spark, tmp_path):
+    day, home = dt.date(2025, 1, 1), str(tmp_path / "stored")
+    tables = {"crew_leaves": "leave_id", "flight_legs": "id"}  # no bookings table in the source: that one fails
+    for t, key in tables.items():
+        frame(spark, ROWS).select(F.col("id").alias(key), F.timestamp_seconds(F.lit(1_735_000_000) - F.col("id") * 86_400).alias("created_at")).withColumn(
+            "chocks_off", F.col("created_at")).write.parquet(str(tmp_path / f"{t}.parquet"))
+    run = lambda names: {r["table_name"]: r for r in lake_jobs.refresh_sources(spark, str(tmp_path), home, day, names).collect()}
+    first = run(("bookings", "crew_leaves"))
+    assert not first["bookings"]["refreshed"] and "PATH_NOT_FOUND" in first["bookings"]["error"]
+    assert first["crew_leaves"][1:6] == (True, 200, 200, 0, 200)
+    again = run(("crew_leaves", "flight_legs"))
+    assert again["crew_leaves"][1:6] == (True, 16, 0, 0, 200) and again["flight_legs"]["inserted"] == 200
+    assert read_parts(spark, f"{home}/registry").count() == 3
+    later = lake_jobs.refresh_sources(spark, str(tmp_path), home, dt.date(2025, 6, 1), ("flight_legs",)).first()
+    assert later[1:6] == (False, 0, 0, 0, 200)
