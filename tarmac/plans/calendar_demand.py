@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from tarmac.operators import calendar
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tarmac.functions.columns import utc_date
+from tarmac.functions.frames import cut_lineage
+from tarmac.operators import calendar, forecast
+from tarmac.operators import sales as sales_ops
+from tarmac.sources.parts import table_home
+from tarmac.sources.sinks import publish
 from tarmac.sources.tables import read
 
 
@@ -73,3 +81,24 @@ FROM j LEFT JOIN dm ON dm.sector = j.sector AND dm.signal_minute = j.minute
 LEFT JOIN st sb ON sb.cal_date = CAST(j.created_at AS DATE)
 LEFT JOIN st sf ON sf.cal_date = try_strptime(j.flight_date, '%d-%b-%Y')::DATE
 """
+
+
+SALES_HISTORY = (dt.date(2023, 1, 1), dt.date(2024, 11, 30))
+NEXT_MONTH = (dt.date(2024, 12, 1), dt.date(2024, 12, 31))
+#: Days that a level may cover, the steadiest first; the one with the least error on held-out days is taken.
+LEVEL_WINDOWS = (700, 365, 120)
+
+
+def sector_sales_forecast(spark: SparkSession, folder: str, history=SALES_HISTORY, ahead=NEXT_MONTH, out: str | None = None) -> DataFrame:
+    """Expected ticket sales per sector and device for each day of ``ahead``, beside the true ones.
+
+    The errors on the last days of the history, for each way to take the level, are written to ``out``."""
+    series = ["sector", "device"]
+    hourly = sales_ops.hourly_sector_sales(read(spark, folder, "tickets"), read(spark, folder, "bookings"))
+    daily = cut_lineage(hourly.groupBy(*series, utc_date("sale_hour").alias("sale_date")).agg(F.sum("ticket_rows").alias("sales")))
+    status = calendar.event_status(read(spark, folder, "festival_calendar"))
+    errors = forecast.backtest(daily, status, history, series, LEVEL_WINDOWS)
+    publish(spark.createDataFrame(errors, "level_days int, squared_error double"), out or table_home(spark, "forecast_errors", folder))
+    best = min(errors, key=lambda e: e[1])[0]
+    return forecast.with_true_sales(forecast.forecast_sales(daily, status, history, ahead, series, best), daily, series).select(
+        *series, "sale_date", "forecast", "sales")
