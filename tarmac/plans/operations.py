@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.frames import with_scalar
 from tarmac.operators import flight_ops as fo
+from tarmac.operators import titles
 from tarmac.operators import maintenance as mx
 from tarmac.sources.tables import read
 
@@ -284,19 +285,19 @@ def leave_roster_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_catalogue_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Match the two HR systems' training records (source 'hr' and 'roster') by normalised
-    title, employee and start date; unmatched records of either side are kept with a flag."""
-    tr = read(spark, folder, "crew_leaves").filter(F.lower("absence_type").contains("training"))
-    title = F.initcap(F.regexp_replace(F.trim(F.concat_ws(" ", "absence_type", F.col("category_id").cast("string"))),
-                                       r"\s+", " "))
-    tr = tr.withColumn("title", title)
+    """Training records of the two HR systems (source 'hr' and 'roster'), matched by the title in the
+    catalogue, employee and start date; records of one side alone stay, with a flag.
+
+    Titles may be spelt differently: each 'hr' title stands for the most similar 'roster' title."""
+    names = read(spark, folder, "leave_types").groupBy("absence_type", "category_id").agg(F.min(titles.normalise_title(F.col("name"))).alias("_name"))
+    records = read(spark, folder, "crew_leaves").filter(F.lower("absence_type").contains("training")).join(names, ["absence_type", "category_id"], "left")
+    records = records.withColumn("title", F.coalesce("_name", titles.normalise_title(F.concat_ws(" ", "absence_type", "category_id"))))
+    hr, roster = (records.filter(F.col("source") == s) for s in ("hr", "roster"))
+    hr = hr.join(titles.similar_titles(hr, roster), "title", "left").withColumn("title", F.coalesce("right_title", "title"))
     keys = ["title", "employee_id", "start_date"]
-    hr = tr.filter(F.col("source") == "hr").groupBy(*keys).agg(F.min("leave_id").alias("hr_leave_id"))
-    ro = tr.filter(F.col("source") == "roster").groupBy(*keys).agg(F.min("leave_id").alias("roster_leave_id"))
-    j = hr.join(ro, keys, "full_outer")
-    m = (F.when(F.col("hr_leave_id").isNotNull() & F.col("roster_leave_id").isNotNull(), "Matched")
-         .when(F.col("hr_leave_id").isNotNull(), "HR only").otherwise("Roster only"))
-    return j.withColumn("match", m)
+    j = hr.groupBy(*keys).agg(F.min("leave_id").alias("hr_leave_id")).join(
+        roster.groupBy(*keys).agg(F.min("leave_id").alias("roster_leave_id")), keys, "full_outer")
+    return j.withColumn("match", F.when(F.col("roster_leave_id").isNull(), "HR only").when(F.col("hr_leave_id").isNull(), "Roster only").otherwise("Matched"))
 
 
 def department_structure(spark: SparkSession, folder: str) -> DataFrame:

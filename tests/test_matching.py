@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from tarmac.operators import flight_ops, web
+from tarmac.operators import flight_ops, titles, web
 
 
 def test_leaves_are_tagged_by_what_they_overlap(spark):
@@ -31,3 +31,21 @@ def test_the_longest_of_thousands_of_entries_is_taken(spark):
     for p in paths:
         held = [n for n in nav if n in p and (n != "/" or p == "/")]
         assert got.get(p) == (min(held, key=lambda n: (-len(n), n)) if held else None)
+
+
+def test_misspelt_titles_match_and_different_trainings_do_not(spark):
+    names = ["Dangerous Goods", "Simulator Check", "Line Check", "First Aid", "Cabin Safety", "Crew Resource Management", "Recurrent Phase 1", "Recurrent Phase 2"]
+    misspelt = {"Dangerous Gods": "Dangerous Goods", "Simulater Check": "Simulator Check", "First Aids": "First Aid", "Crew Ressource Management": "Crew Resource Management",
+                "Recurent Phase 2": "Recurrent Phase 2", "Cabin Safety": "Cabin Safety", "Winter Operations": None, "Recurrent Phase 3": None, "Route Check": None, "": None, None: None}
+    frame = lambda rows: spark.createDataFrame([(t,) for t in rows], "title string")
+    got = {r["title"]: r["right_title"] for r in titles.similar_titles(frame(misspelt), frame([*names, None, ""])).collect()}
+    assert got == {t: to for t, to in misspelt.items() if to}
+
+
+def test_similar_titles_equal_a_comparison_of_all(spark):
+    rng = random.Random(4)
+    sides = [{"".join(rng.choices("ab ", k=rng.randint(1, 9))) for _ in range(80)} for _ in range(2)]
+    pieces = lambda t: {f" {t} "[i:i + 3] for i in range(len(t))}
+    want = {a: max(len(pieces(a) & pieces(b)) / len(pieces(a) | pieces(b)) for b in sides[1]) for a in sides[0]}
+    got = titles.similar_titles(*(spark.createDataFrame([(t,) for t in s], "title string") for s in sides)).collect()
+    assert {r["title"]: r["similarity"] for r in got} == {a: s for a, s in want.items() if s >= 0.5}
