@@ -9,8 +9,8 @@ are fingerprinted.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-#: Fingerprints have eight blocks; within 15 bits, some block differs in one bit at most.
-RADIUS = 15
+#: Fingerprints have eight blocks; within 23 bits, some block differs in two bits at most.
+RADIUS, BLOCK_BITS = 23, 2
 #: Upper-case letters to lower case; other ASCII characters than letters and digits to blanks.
 FOLD = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 
@@ -53,8 +53,9 @@ class ItemIndex:
         self.words = [words_of(t) for t in texts]
         self.shingle = [min(SHINGLE_WORDS, len(w)) for w in self.words]
         self.sizes: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
-        self.blocks: dict[tuple[int, int, int], list[int]] = defaultdict(list)
+        self.shingles = [shingle_counts(w, k) for w, k in zip(self.words, self.shingle)]
         self.prints = np.zeros(len(texts), np.uint64)
+        self.of_size: dict[int, list[int]] = defaultdict(list)
         for i, (words, k) in enumerate(zip(self.words, self.shingle)):
             if not words:
                 continue
@@ -62,17 +63,24 @@ class ItemIndex:
             for h in hashes.tolist():
                 self.sizes[k][h].add(len(words))
             self.prints[i] = window_fingerprints(hashes, np.array([0]), len(hashes))[0]
-            for b, value in enumerate(int(self.prints[i]).to_bytes(8, "big")):
-                for near in (value, *(value ^ 1 << j for j in range(8))):
-                    self.blocks[len(words), b, near].append(i)
+            self.of_size[len(words)].append(i)
+        self.blocks: dict[tuple[int, int, int], np.ndarray] = {}
         self.seen = {k: np.zeros(1 << 20, bool) for k in self.sizes}  # by the leading 20 bits of the hash
         for k, known in self.sizes.items():
             self.seen[k][[h >> 44 for h in known]] = True
 
-    def near(self, size: int, fingerprint: int) -> set[int]:
+    def block(self, size: int, place: int, value: int) -> np.ndarray:
+        """Items of ``size`` words whose fingerprint has nearly ``value`` as its byte at ``place``."""
+        if (size, place, value) not in self.blocks:
+            items = np.array(self.of_size[size], np.int32)
+            own = (self.prints[items] >> np.uint64(56 - 8 * place)).astype(np.uint8)
+            self.blocks[size, place, value] = items[np.bitwise_count(own ^ np.uint8(value)) <= BLOCK_BITS]
+        return self.blocks[size, place, value]
+
+    def near(self, size: int, fingerprint: int) -> list[int]:
         """Items of ``size`` words within the radius."""
-        found = {i for b, value in enumerate(fingerprint.to_bytes(8, "big")) for i in self.blocks.get((size, b, value), ())}
-        return {i for i in found if (int(self.prints[i]) ^ fingerprint).bit_count() <= RADIUS}
+        found = np.concatenate([self.block(size, b, value) for b, value in enumerate(fingerprint.to_bytes(8, "big"))])
+        return np.unique(found[np.bitwise_count(self.prints[found] ^ np.uint64(fingerprint)) <= RADIUS]).tolist()
 
     def matches(self, text: bytes, least: float) -> dict[int, tuple[float, int, int]]:
         """Similarity, first word and words of the best window for each item found in ``text``."""
@@ -86,27 +94,46 @@ class ItemIndex:
             for size, at in starts.items():
                 at, n = np.array(sorted(at)), min(size, len(words))
                 for start, value in zip(at.tolist(), window_fingerprints(hashes, at, n - k + 1).tolist()):
-                    for i in self.near(size, value):
-                        if (s := similarity(words[start:start + n], self.words[i], k)) >= least and s > best.get(i, (0,))[0]:
-                            best[i] = (s, start, n)
+                    if near := self.near(size, value):
+                        own = shingle_counts(words[start:start + n], k)
+                        for i in near:
+                            if (s := similarity(own, self.shingles[i])) >= least and s > best.get(i, (0,))[0]:
+                                best[i] = (s, start, n)
         return best
 
 
-def similarity(a: list[bytes], b: list[bytes], size: int) -> float:
+def shingle_counts(words: list[bytes], size: int) -> Counter:
+    return Counter(zip(*(words[k:] for k in range(size))))
+
+
+def similarity(a: Counter, b: Counter) -> float:
     """Common shingles over all shingles, each weighted by how often it occurs."""
-    x, y = (Counter(zip(*(w[k:] for k in range(size)))) for w in (a, b))
-    return (x & y).total() / (x | y).total()
+    common = sum(min(n, b[x]) for x, n in a.items() if x in b)
+    return common / (a.total() + b.total() - common)
+
+
+def in_blocks(items: Iterable, most_bytes: int) -> Iterator[list]:
+    """``items`` (id and text) in lists of about ``most_bytes`` of text."""
+    block, size = [], 0
+    for item in items:
+        block.append(item)
+        size += len(item[1])
+        if size >= most_bytes:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text", least: float = 0.8,
-                      block_items: int = 50_000) -> DataFrame:
+                      block_bytes: int = 16_000_000) -> DataFrame:
     """One row per document and benchmark item found in it: ``doc_id``, ``item_id``,
     ``similarity``, ``first_word`` and ``words`` of the best window.
 
     Case, punctuation and white space don't count.  Items and documents without words match
     nothing; items of under five words count as one shingle.  Rows that repeat an id give rows
-    each.  The benchmark is read in blocks of ``block_items``, each held against all documents."""
+    each.  The benchmark is read in blocks of about ``block_bytes``, each held against all documents."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     items = benchmark.select(F.col(item_col).alias("item_id"), F.coalesce(item_text_col, F.lit("")).cast("binary").alias("text"))
     names = ["doc_id", "item_id", "similarity", "first_word", "words"]
@@ -124,6 +151,5 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                     yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in out])
         return rows.mapInArrow(run, ", ".join(f"{n} {t}" for n, t in zip(names, types)))
 
-    source = items.toLocalIterator()
-    found = [search(block) for block in iter(lambda: list(islice(source, block_items)), [])] or [search([])]
+    found = [search(block) for block in in_blocks(items.toLocalIterator(), block_bytes)] or [search([])]
     return reduce(DataFrame.unionAll, found)
