@@ -15,18 +15,33 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Short notices and opening passages of common licenses.
+#: Short notices, file headers and telling passages of the full texts of common licenses.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0 header": "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+    "Apache-2.0 text": '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document',
     "MIT": "Released under the MIT License",
     "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
+    "GPL-2.0 header": "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+    "GPL-2.0 text": "By contrast, the GNU General Public License is intended to guarantee your freedom to share and change free software",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+    "GPL-3.0 header": "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "GPL-3.0 text": "The GNU General Public License is a free, copyleft license for software and other kinds of works",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1",
+    "LGPL-2.1 header": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+    "LGPL-2.1 text": "By contrast, the GNU General Public Licenses are intended to guarantee your freedom to share and change free software",
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
+    "LGPL-3.0 header": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "LGPL-3.0 text": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License",
+    "AGPL-3.0 header": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
 }
 SHINGLE_WORDS = 5
 
@@ -66,7 +81,8 @@ def telling_words(text: str, least: float) -> set[str]:
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: dict[str, str] | None = None,
                     least: float = 0.8) -> DataFrame:
     """One row per document and notice found in it: ``doc_id``, ``license``, ``containment`` (share
-    of the notice's shingles in the best window) and ``first_word`` of that window.
+    of the notice's shingles in the best window) and ``first_word`` of that window.  Of notices that
+    resemble each other, such as two versions of a license, a place gives only the most alike.
 
     Case, punctuation and line breaks don't count.  Null and empty texts match nothing; rows that
     repeat an id give rows each."""
@@ -95,13 +111,16 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         # a copy may begin up to a step away from the window
         near = lambda s: F.slice("runs", F.greatest(s - n["step"], F.lit(0)) + 1, n["size"] + 2 * n["step"])
         share = lambda s: F.size(F.array_intersect(near(s), n["runs"])) / F.size(F.array_distinct(n["runs"]))
-        found = F.transform(F.filter(starts, collides), lambda s: F.struct(share(s).alias("containment"), (-s).alias("back"), n["license"].alias("license")))
+        found = F.transform(F.filter(starts, collides), lambda s: F.struct(share(s).alias("containment"), (-s).alias("back"), n["license"].alias("license"), n["size"].alias("size")))
         # no window collides where no shingle is shared
         return F.when(F.arrays_overlap("runs", n["runs"]), F.array_max(found))
 
     telling = sorted(set().union(*[telling_words(t, least) for t in notices.values()]))
     has_word = reduce(lambda a, b: a | b, [F.contains(F.lower("text"), F.lit(w)) for w in telling])
     found = (with_shingles(rows.filter(has_word))
-             .select("doc_id", F.explode(F.transform(F.array(*[settings(*n) for n in known]), best_window)).alias("m"))
-             .filter(F.col("m.containment") >= least))
+             .select("doc_id", F.transform(F.array(*[settings(*n) for n in known]), best_window).alias("all"))
+             .select("doc_id", F.filter("all", lambda m: m["containment"] >= least).alias("all")))
+    same_place = lambda m, o: F.abs(m["back"] - o["back"]) < F.least(m["size"], o["size"])
+    better = lambda m: F.exists("all", lambda o: (o["containment"] > m["containment"]) & same_place(m, o))
+    found = found.select("doc_id", F.explode(F.filter("all", lambda m: ~better(m))).alias("m"))
     return found.select("doc_id", "m.license", "m.containment", (-F.col("m.back")).alias("first_word")).select(*result)
