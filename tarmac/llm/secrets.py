@@ -24,8 +24,8 @@ PATTERNS = {
     "hex": re.compile(r"(?<![0-9a-f])([0-9a-f]{16,})"),
 }
 LEAST = {"assign": 12, "access": 18, "hex": 16}
-#: Strings that may be a credential: long, with a digit and a letter.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: Any run as long as the shortest credential; how likely it is decides.  "=" may only end one.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())]))
 
