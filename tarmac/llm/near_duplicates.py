@@ -24,6 +24,8 @@ from tarmac.functions.frames import cut_lineage
 BALL_ROWS = 4_000_000
 #: A task's share is two to this power leading-bit values.
 BUCKETS_BITS = 4
+#: Fingerprints that a task's share holds on average, at most.
+SHARE_ROWS = 2_000_000
 
 
 def simhash(text: bytes, shingle_words: int = 4) -> int:
@@ -102,6 +104,14 @@ def stars(pairs: np.ndarray) -> dict[int, int]:
     return {x: top(x) for x in list(root)}
 
 
+def enough_bits(n_rows: int, half: int) -> int:
+    """Leading bits by which ``n_rows`` fingerprints fall into shares that a task can hold."""
+    bits = 12
+    while bits < 32 and n_rows * len(flips(bits, half)) >> (bits - BUCKETS_BITS) > SHARE_ROWS:
+        bits += 1
+    return bits
+
+
 def links(fps: DataFrame, radius: int = 4, bucket_bits: int = 12) -> DataFrame:
     """Links ``a``, ``b`` that join exactly the fingerprints within ``radius`` bits into groups.
 
@@ -168,7 +178,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     null ids only gets a null."""
     rows = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
     first = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = components(links(first.select("fingerprint"), radius))
+    groups = components(links(first.select("fingerprint"), radius, enough_bits(rows.count(), radius // 2)))
     linked = groups.join(first, groups["node"] == first["fingerprint"]).select("node", "root", "first_id")
     least = linked.groupBy("root").agg(F.min("first_id").alias("least_id"))
     of_linked = linked.join(least, "root").select(F.col("node").alias("fingerprint"), "least_id")

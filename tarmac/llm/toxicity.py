@@ -60,10 +60,13 @@ def toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_
     ``sample`` rows of either class are used, the same ones each time.  Null and empty texts get
     the score of a text without n-grams; without labels of both classes all scores are 0.5."""
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = F.xxhash64("doc_id"), "doc_id"
+    # each part of a class is cut before the exchange, so that no task sorts a whole class
+    parts = Window.partitionBy("toxic", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(-(-sample // 500)))).orderBy(*order)
     chosen = (labelled.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic"))
               .filter("doc_id is not null and toxic in (0, 1)").distinct()
-              .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= sample).drop("n"))
+              .withColumn("n", F.row_number().over(parts)).filter(F.col("n") <= 1_000)
+              .withColumn("n", F.row_number().over(Window.partitionBy("toxic").orderBy(*order))).filter(F.col("n") <= sample).drop("n"))
 
     def extract(batches):
         seen = np.zeros(1 << BITS, bool)

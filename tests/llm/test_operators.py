@@ -42,6 +42,20 @@ def test_near_duplicates_link_all_fingerprints_within_the_radius(spark):
     assert {p: got.get(p, p) for p in signed} == root
 
 
+def test_shares_stay_small_as_fingerprints_grow():
+    for n in (0, 10 ** 6, 10 ** 8, 10 ** 10):
+        bits = near_duplicates.enough_bits(n, 2)
+        assert bits >= 12 and n * len(near_duplicates.flips(bits, 2)) >> (bits - near_duplicates.BUCKETS_BITS) <= near_duplicates.SHARE_ROWS
+
+
+def test_more_leading_bits_give_the_same_groups(spark):
+    rng = random.Random(20)
+    prints = {c ^ 1 << rng.randrange(63) ^ 1 << rng.randrange(63) for c in [rng.getrandbits(63) for _ in range(15)] for _ in range(6)}
+    df = spark.createDataFrame([(p,) for p in prints], "fp long")
+    groups = [{tuple(r) for r in near_duplicates.components(near_duplicates.links(df, bucket_bits=b)).collect()} for b in (12, 17)]
+    assert groups[0] == groups[1] and groups[0]
+
+
 def test_large_balls_are_split_without_losing_meetings(monkeypatch):
     rng = np.random.default_rng(2)
     fps = np.unique(rng.integers(0, 1 << 16, 80, dtype=np.uint64))
@@ -73,6 +87,25 @@ def test_benchmark_items_are_found_with_small_edits(spark):
     assert next(r for r in found if r["doc_id"] == 1).asDict() == {"doc_id": 1, "item_id": 0, "similarity": 1.0, "first_word": 90, "words": 60}
 
 
+def test_edited_benchmark_items_are_found_down_to_the_least_similarity(spark):
+    rng = random.Random(18)
+    words = prose(rng, 3000).split()
+    items = [rng.choices(words, k=rng.randint(50, 200)) for _ in range(150)]
+    docs, expected = [], {}
+    for i, item in enumerate(items):
+        copy = list(item)
+        for p in rng.sample(range(len(item)), len(item) // 45):
+            copy[p] = "changed"
+        a, b = (Counter(zip(*(w[k:] for k in range(5)))) for w in (item, copy))
+        if (a & b).total() >= 0.8 * (a | b).total():
+            expected[i, i] = (a & b).total() / (a | b).total()
+        docs.append(" ".join(rng.choices(words, k=30) + copy + rng.choices(words, k=30)))
+    found = decontamination.benchmark_matches(docs_of(spark, docs), docs_of(spark, [" ".join(w) for w in items]), item_col="doc_id",
+                                              block_bytes=20_000)
+    got = {(r["doc_id"], r["item_id"]): r["similarity"] for r in found.collect()}
+    assert len(expected) > 100 and set(expected) <= set(got) and all(got[k] >= s for k, s in expected.items())
+
+
 def test_toxicity_separates_texts_it_has_not_seen(spark):
     rng = random.Random(4)  # "grumbleface" stands for an insult, made up for the test
     texts = [prose(rng, 60) + (" you grumbleface " + prose(rng, 20)) * (i % 4 == 0) for i in range(400)]
@@ -93,6 +126,14 @@ def test_secrets_learn_the_format_of_credentials(spark):
     assert clean[61] == 'Token: "[SECRET]"' and clean[60].startswith("our key [SECRET] here, not order")
 
 
+def test_short_credentials_after_other_words_are_scored(spark):
+    rng = random.Random(19)  # all credentials are made up for the test
+    key = lambda: "".join(rng.choices("ABCDEFGH", k=4) + rng.choices("0123456789", k=4) + rng.choices("ABCDEFGH", k=4))
+    texts = [f"{prose(rng, 5)} token={key()} end" for _ in range(80)] + [f"pwd={key()} and internationally transcontinental"]
+    last = {r["doc_id"]: r["spans"] for r in secrets.secrets(docs_of(spark, texts)).collect()}[80]
+    assert [(s["kind"], s["start"], s["end"]) for s in last] == [("format", 4, 16)]
+
+
 def test_candidates_are_those_that_no_pattern_covers():
     rng = random.Random(15)  # made-up strings; 30,000 of them take long if each is held against all others
     parts = [rng.choice(["".join(rng.choices("0123456789abcdef", k=20)), "".join(rng.choices("ABCxyz789", k=18)) + "7a", "token=abcdef123456+/x", "word"]) for _ in range(30_000)]
@@ -166,6 +207,35 @@ def test_license_notices_are_found_across_line_breaks(spark):
     assert all(name in got[i] for i, name in enumerate(license_scan.NOTICES)) and set(got) == set(range(len(license_scan.NOTICES)))
 
 
+def test_license_versions_are_told_apart(spark):
+    rng = random.Random(16)
+    notice = "This work is licensed under the GNU {}General Public License, version {}"
+    header = "under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License"
+    cases = {"GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3")}
+    texts = [f"{prose(rng, 60)} {t.format(*c)} {prose(rng, 60)}" for t in (notice, header) for c in cases.values()]
+    texts.append(f"{texts[0]} {texts[1]}")
+    got = defaultdict(set)
+    for r in license_scan.license_notices(docs_of(spark, texts)).collect():
+        got[r["doc_id"]].add(r["license"])
+    assert [got[i] for i in range(9)] == [{n} for n in cases] + [{f"{n} header"} for n in cases] + [{"GPL-2.0", "GPL-3.0"}]
+
+
+def test_license_notices_with_changed_words_are_found_if_enough_is_left(spark):
+    rng = random.Random(17)
+    long = {n: t for n, t in license_scan.NOTICES.items() if len(re.findall(r"\w+", t)) >= 16}
+    texts, expected = [], set()
+    for name, t in long.items():
+        for _ in range(12):
+            words = re.findall(r"\w+", t.lower())
+            runs = set(zip(*(words[k:] for k in range(5))))
+            words[rng.choice([0, 1, len(words) // 2, -1])] = "changed"
+            if len(runs & set(zip(*(words[k:] for k in range(5))))) >= 0.8 * len(runs):
+                expected.add((len(texts), name))
+            texts.append(f"{prose(rng, rng.randint(0, 90))} {' '.join(words)} {prose(rng, 50)}")
+    got = {(r["doc_id"], r["license"]) for r in license_scan.license_notices(docs_of(spark, texts)).collect()}
+    assert len(expected) > 50 and expected <= got
+
+
 def test_shards_have_the_mixture_of_the_whole(spark):
     rows = spark.range(1003).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 5)).alias("source"))
     shards = defaultdict(list)
