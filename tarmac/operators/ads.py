@@ -104,10 +104,21 @@ def entity_dimensions(ins: DataFrame) -> DataFrame:
     return last.join(span, "ad_id", "inner")
 
 
-def objective_category(objective="objective") -> F.Column:
-    """'OUTCOME_APP_PROMOTION' -> 'App Promotion'; other texts title-cased."""
-    o = F.regexp_replace(F.col(objective), "^OUTCOME_", "")
-    return F.initcap(F.regexp_replace(F.lower(o), "_", " "))
+#: Campaign objectives by category: the present ones (OUTCOME_...) and those they replaced.
+OBJECTIVES = {
+    "Awareness": ["OUTCOME_AWARENESS", "BRAND_AWARENESS", "REACH", "STORE_VISITS"],
+    "Traffic": ["OUTCOME_TRAFFIC", "LINK_CLICKS"],
+    "Engagement": ["OUTCOME_ENGAGEMENT", "POST_ENGAGEMENT", "PAGE_LIKES", "EVENT_RESPONSES", "VIDEO_VIEWS", "MESSAGES"],
+    "Leads": ["OUTCOME_LEADS", "LEAD_GENERATION"],
+    "App Promotion": ["OUTCOME_APP_PROMOTION", "APP_INSTALLS"],
+    "Sales": ["OUTCOME_SALES", "CONVERSIONS", "PRODUCT_CATALOG_SALES"],
+}
+
+
+def objective_category(objective="objective", categories: dict[str, list[str]] = OBJECTIVES) -> F.Column:
+    """The category that lists the objective, in any case; null for others."""
+    o = F.upper(F.trim(objective))
+    return F.coalesce(*[F.when(o.isin(names), category) for category, names in categories.items()])
 
 
 def ad_status(dims: DataFrame, as_of_col="last_date") -> DataFrame:

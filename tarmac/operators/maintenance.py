@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.frames import join_on_keys
+
 
 def fix_keyed_pax(c) -> F.Column:
     """Undo keying errors: >= 1000 was typed 100x too high, 100..999 10x (rounded)."""
@@ -40,6 +42,40 @@ def fuel_anomaly_rate(live: DataFrame) -> DataFrame:
     return g.withColumn("non_positive_pct", F.round(F.col("non_positive") * 100.0 / F.col("legs"), 2))
 
 
+def inspection_status(timed_legs: DataFrame, orders: DataFrame, soon: float = 0.1) -> DataFrame:
+    """When each scheduled inspection of an aircraft is due, in flight hours, cycles and days.
+
+    An inspection is a scheduled order's text.  Its ``frequency`` is the median use between two
+    completions on aircraft of the same model (null if none was ever repeated).  ``done_value`` and
+    ``current_value`` are the aircraft's counters at the last completion and now; the last
+    ``soon`` share of the interval is 'Due Soon'.
+
+    Counters run over daily totals, so an aircraft's window is bounded by its days in service."""
+    keys = ["aircraft_reg", "inspection", "unit"]
+    done = orders.filter("job_type = 'scheduled' and completed_at is not null and work_order_text is not null and aircraft_reg is not null").select(
+        "aircraft_reg", F.col("work_order_text").alias("inspection"), F.to_date("completed_at").alias("day")).distinct()
+    models = orders.filter("aircraft_reg is not null").groupBy("aircraft_reg").agg(F.max("model_name").alias("model_name"))
+    used = timed_legs.select("aircraft_reg", F.col("flight_date").alias("day"), F.coalesce("air_min", F.lit(0)).alias("minutes"),
+                             F.coalesce("landings", F.lit(0)).alias("cycles"))
+    used = used.unionByName(done.select("aircraft_reg", "day", F.lit(0).alias("minutes"), F.lit(0).alias("cycles")))
+    daily = used.filter("aircraft_reg is not null and day is not null").groupBy("aircraft_reg", "day").agg(
+        F.round(F.sum("minutes")).cast("bigint").alias("minutes"), F.sum("cycles").alias("cycles"))
+    so_far = Window.partitionBy("aircraft_reg").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    counters = daily.select("aircraft_reg", "day", F.array(*[
+        F.struct(F.lit(unit).alias("unit"), value.cast("double").alias("value")) for unit, value in (
+            ("Hours", F.sum("minutes").over(so_far) / 60), ("Cycles", F.sum("cycles").over(so_far)), ("Days", F.unix_date("day")))]).alias("c"))
+    counters = counters.select("aircraft_reg", "day", F.inline("c"))
+    now = counters.groupBy("aircraft_reg", "unit").agg(F.max("value").alias("current_value"))
+    readings = done.join(counters, ["aircraft_reg", "day"]).join(models, "aircraft_reg")
+    readings = readings.withColumn("since", F.col("value") - F.lag("value").over(Window.partitionBy(*keys).orderBy("day")))
+    frequency = readings.groupBy("model_name", "inspection", "unit").agg(F.median("since").alias("frequency"))
+    last = readings.groupBy("model_name", *keys).agg(F.max("day").alias("done_on"), F.max("value").alias("done_value"))
+    rows = join_on_keys(last, frequency, ["model_name", "inspection", "unit"]).join(now, ["aircraft_reg", "unit"])
+    rows = rows.withColumn("due_value", F.col("done_value") + F.col("frequency")).withColumn("remaining", F.col("due_value") - F.col("current_value"))
+    return rows.withColumn("status", F.when(F.col("frequency").isNull(), "No Interval").when(F.col("remaining") < 0, "Overdue")
+                           .when(F.col("remaining") <= soon * F.col("frequency"), "Due Soon").otherwise("OK"))
+
+
 def station_sector_bridge(legs: DataFrame, details: DataFrame) -> DataFrame:
     """Map the operations system's sectors to the commerce system's sector codes.
 

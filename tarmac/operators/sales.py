@@ -38,10 +38,11 @@ def net_revenue(tickets: DataFrame) -> DataFrame:
     discounts, null as 0), net revenue, passengers (max pax number) and ticket count.
 
     Distinct rows are taken after one hash exchange on (group keys, ticket id): that
-    partitioning serves both the whole-row de-duplication and the per-ticket level of the
+    partitioning serves both the de-duplication and the per-ticket level of the
     distinct count, so only the small per-group partials shuffle again.  The ticket id
     spreads a hot booking or sector over all tasks."""
-    t = tickets.repartition("flight_booking_id", "sector", "currency", "class_id", "id").dropDuplicates()
+    t = (tickets.select("flight_booking_id", "sector", "currency", "class_id", "id", "netfare", "cashback", "discount", "child_discount", "pax_no")
+         .repartition("flight_booking_id", "sector", "currency", "class_id", "id").dropDuplicates())
     ded = (F.coalesce("cashback", F.lit(0.0)) + F.coalesce("discount", F.lit(0.0))
            + F.coalesce("child_discount", F.lit(0.0)))
     g = t.groupBy("flight_booking_id", "sector", "currency", "class_id").agg(
@@ -76,9 +77,9 @@ def booking_lead_time(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def hourly_sector_sales(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
     """Hour-grain sales by sector, class, currency, device and booking country."""
-    t = tickets.dropDuplicates()
+    t = tickets.select("id", "flight_booking_id", "sector", "class_id", "currency", "netfare", "pax_no").dropDuplicates()
     b = bookings.select(F.col("id").alias("_bid"), "created_at", "type", "country")
-    j = t.select("id", "flight_booking_id", "sector", "class_id", "currency", "netfare", "pax_no").join(
+    j = t.join(
         b, F.col("flight_booking_id") == F.col("_bid"), "inner")
     return j.groupBy(
         F.date_trunc("hour", "created_at").alias("sale_hour"), "sector", F.upper("class_id").alias("class_id"),

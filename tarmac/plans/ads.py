@@ -140,6 +140,13 @@ def ad_objective_category(spark: SparkSession, folder: str) -> DataFrame:
                                                        ads.objective_category().alias("category"))
 
 
+AD_OBJECTIVE_CATEGORY_SQL = f"""
+SELECT ad_id, adset_id, campaign_id, objective, category FROM ({AD_ENTITY_DIMENSIONS_SQL}) d
+LEFT JOIN (VALUES {", ".join(f"('{o}', '{c}')" for c, names in ads.OBJECTIVES.items() for o in names)}) k(name, category)
+  ON name = upper(trim(objective)) WHERE ad_id IS NOT NULL
+"""
+
+
 def targeting_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """Every scalar leaf of each ad's targeting spec with its path and value."""
     return ads.targeting_leaves(_ins(spark, folder))

@@ -169,7 +169,8 @@ def gateway_commission(spark: SparkSession, folder: str, rates: DataFrame | None
     ``rates`` (gateways, commission) defaults to a small illustrative table for the three
     gateway names in the data; pass the real contract rates in production.
     """
-    t = read(spark, folder, "tickets").dropDuplicates()
+    t = read(spark, folder, "tickets").select("id", "flight_booking_id", "sector", "currency", "class_id", "agency_name", "netfare",
+                                              "cashback", "discount", "child_discount").dropDuplicates()
     t = t.withColumn("gateway", sales.gateway_name())
     ded = (F.coalesce("cashback", F.lit(0.0)) + F.coalesce("discount", F.lit(0.0))
            + F.coalesce("child_discount", F.lit(0.0)))

@@ -367,24 +367,37 @@ def station_sector_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return mx.station_sector_bridge(read(spark, folder, "flight_legs"), read(spark, folder, "booking_details"))
 
 
-def maintenance_inspection_status(spark: SparkSession, folder: str, frequency_hours: float = 500.0,
-                                  frequency_cycles: int = 400) -> DataFrame:
-    """Inspection status per aircraft from the flown legs: accumulated airborne hours and
-    landings (cycles) of live legs since the start of the data, against inspection intervals
-    given in hours and in cycles; due values, current values, remaining and the status.
-    Deleted legs are excluded."""
-    live = fo.block_times(_live(spark, folder))
-    g = live.groupBy("aircraft_reg").agg(
-        F.round(F.sum("air_min") / 60.0, 2).alias("current_hours"), F.sum("landings").cast("bigint").alias("current_cycles"),
-        F.max("flight_date").alias("last_flown"))
-    hours = g.select("aircraft_reg", F.lit("hours").alias("unit"), F.lit(float(frequency_hours)).alias("frequency"),
-                     F.col("current_hours").alias("current_value"), "last_flown")
-    cycles = g.select("aircraft_reg", F.lit("cycles").alias("unit"), F.lit(float(frequency_cycles)).alias("frequency"),
-                      F.col("current_cycles").cast("double").alias("current_value"), "last_flown")
-    u = hours.unionByName(cycles)
-    due = (F.floor(F.col("current_value") / F.col("frequency")) + 1) * F.col("frequency")
-    u = u.withColumn("due_value", due).withColumn("remaining", F.round(F.col("due_value") - F.col("current_value"), 2))
-    return u.withColumn("status", F.when(F.col("remaining") <= 0.1 * F.col("frequency"), "Due Soon").otherwise("OK"))
+def maintenance_inspection_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Last, current and due values of each scheduled inspection per aircraft and model, with the
+    unit of its interval; deleted legs and orders don't count."""
+    orders = read(spark, folder, "work_orders").filter(F.lower(F.trim("is_deleted")) == "false")
+    return mx.inspection_status(fo.block_times(_live(spark, folder)), orders).select(
+        "aircraft_reg", "model_name", "inspection", "unit", "frequency", "done_on", "done_value", "current_value", "due_value", "remaining", "status")
+
+
+MAINTENANCE_INSPECTION_STATUS_SQL = f"""
+WITH o AS (SELECT * FROM work_orders WHERE lower(trim(is_deleted)) = 'false' AND aircraft_reg IS NOT NULL),
+done AS (SELECT DISTINCT aircraft_reg, work_order_text AS inspection, (completed_at AT TIME ZONE 'UTC')::DATE AS day FROM o
+         WHERE job_type = 'scheduled' AND completed_at IS NOT NULL AND work_order_text IS NOT NULL),
+used AS (SELECT aircraft_reg, flight_date AS day, round(sum(coalesce(air_min, 0)))::BIGINT AS minutes, sum(coalesce(landings, 0)) AS cycles
+         FROM {_TIMED_SQL} WHERE flight_date IS NOT NULL GROUP BY ALL),
+at_day AS (SELECT d.aircraft_reg, d.day, coalesce(sum(minutes), 0) / 60.0 AS hours, coalesce(sum(cycles), 0) AS cycles
+           FROM (SELECT DISTINCT aircraft_reg, day FROM done UNION SELECT aircraft_reg, day FROM used) d
+           LEFT JOIN used u ON u.aircraft_reg = d.aircraft_reg AND u.day <= d.day GROUP BY ALL),
+counters AS (SELECT aircraft_reg, day, 'Hours' AS unit, hours::DOUBLE AS value FROM at_day UNION ALL SELECT aircraft_reg, day, 'Cycles', cycles::DOUBLE FROM at_day
+             UNION ALL SELECT aircraft_reg, day, 'Days', (day - DATE '1970-01-01')::DOUBLE FROM at_day),
+models AS (SELECT aircraft_reg, max(model_name) AS model_name FROM o GROUP BY 1),
+readings AS (SELECT model_name, d.*, unit, value, value - lag(value) OVER (PARTITION BY d.aircraft_reg, inspection, unit ORDER BY d.day) AS since
+             FROM done d JOIN counters c ON c.aircraft_reg = d.aircraft_reg AND c.day = d.day JOIN models m ON m.aircraft_reg = d.aircraft_reg),
+f AS (SELECT model_name, inspection, unit, median(since) AS frequency FROM readings GROUP BY ALL),
+l AS (SELECT aircraft_reg, model_name, inspection, unit, max(day) AS done_on, max(value) AS done_value FROM readings GROUP BY ALL),
+r AS (SELECT aircraft_reg, l.model_name, l.inspection, l.unit, frequency, done_on, done_value,
+        (SELECT max(value) FROM counters c WHERE c.aircraft_reg = l.aircraft_reg AND c.unit = l.unit) AS current_value,
+        done_value + frequency AS due_value
+      FROM l JOIN f ON f.model_name IS NOT DISTINCT FROM l.model_name AND f.inspection = l.inspection AND f.unit = l.unit)
+SELECT *, due_value - current_value AS remaining, CASE WHEN frequency IS NULL THEN 'No Interval' WHEN due_value - current_value < 0 THEN 'Overdue'
+  WHEN due_value - current_value <= 0.1 * frequency THEN 'Due Soon' ELSE 'OK' END AS status FROM r
+"""
 
 
 def flight_delay_remarks(spark: SparkSession, folder: str) -> DataFrame:

@@ -235,7 +235,7 @@ def approx_daily_distinct_identities(spark: SparkSession, folder: str, rsd: floa
 def approx_fare_percentiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile net fare per sector and class; rank error at
     most n / ``accuracy``."""
-    t = read(spark, folder, "tickets").dropDuplicates()
+    t = read(spark, folder, "tickets").select("id", "sector", "class_id", "netfare").dropDuplicates()
     g = t.groupBy("sector", F.upper("class_id").alias("class_id")).agg(
         F.count(F.lit(1)).alias("tickets"),
         F.percentile_approx("netfare", [0.5, 0.9], accuracy).alias("_p"))

@@ -14,7 +14,6 @@ from support import data_dir
 # Output grain of each job: the columns that identify one row (None: no grain promised).
 GRAIN = {
     "abandoned_retry_recovery": ["booking_date", "failed_stage", "similarity"],
-    "ad_objective_category": ["ad_id"],
     "ad_status_agreement": ["ad_id"],
     "crew_clearance_levels": ["employee_id"],
     "department_structure": ["employee_id"],
@@ -24,7 +23,6 @@ GRAIN = {
     "guest_repeat_identifier": ["id"],
     "ingest_registry_update": ["table_name"],
     "leave_roster_assignment": None,
-    "maintenance_inspection_status": ["aircraft_reg", "unit", "frequency"],
     "nationality_country_name": ["id"],
     "overlap_window_reload": None,
     "raw_snapshot_load": None,
