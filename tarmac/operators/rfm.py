@@ -4,6 +4,8 @@ scores, score ranges, month-end backfill, segment history and sector preferences
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ from tarmac.functions.frames import cut_lineage, join_on_keys, ordered_position,
 from tarmac.operators.sales import consolidate_bookings
 
 QUANTILES = 5
+#: What customers are scored by.  A later last purchase is a higher recency.
+MEASURES = {"recency": lambda: F.unix_date("last_purchase").cast("double"), "frequent": lambda: F.col("frequency").cast("double"),
+            "money": lambda: F.col("revenue").cast("double")}
+#: 2^10 neighbours in order are counted together.
+CELL_BITS = 10
 
 
 def customer_rows(tickets: DataFrame, bookings: DataFrame, as_of: dt.date | None = None) -> DataFrame:
@@ -29,15 +36,13 @@ def customer_rows(tickets: DataFrame, bookings: DataFrame, as_of: dt.date | None
     return j.filter(F.col("identifier").isNotNull())
 
 
-def with_recency(customers: DataFrame, group_cols=()) -> DataFrame:
-    """Adds the days from the latest purchase of the currency (and ``group_cols``) to the customer's.
+def with_recency(customers: DataFrame) -> DataFrame:
+    """Adds the days from the latest purchase of the currency to the customer's.
 
-    The latest purchases are broadcast: a few rows for each currency code, however many customers
-    there are."""
-    part = [*group_cols, "currency"]
-    c = cut_lineage(customers)
-    mx = c.groupBy(*part).agg(F.max("last_purchase").alias("_mx"))
-    return c.join(F.broadcast(mx), part, "inner").withColumn("recency_days", F.datediff("last_purchase", "_mx")).drop("_mx")
+    ``customers`` are read twice.  The latest purchases are broadcast: a few rows for each currency
+    code, however many customers there are."""
+    mx = customers.groupBy("currency").agg(F.max("last_purchase").alias("_mx"))
+    return customers.join(F.broadcast(mx), "currency", "inner").withColumn("recency_days", F.datediff("last_purchase", "_mx")).drop("_mx")
 
 
 def customer_ltv(rows: DataFrame) -> DataFrame:
@@ -50,67 +55,82 @@ def customer_ltv(rows: DataFrame) -> DataFrame:
     """
     per_booking = rows.groupBy("identifier", "currency", "flight_booking_id").agg(
         F.sum("netfare").alias("_rev"), F.max("pax_no").alias("_pax"), F.min("booking_date").alias("_bdate"))
-    return with_recency(per_booking.groupBy("identifier", "currency").agg(
+    return with_recency(cut_lineage(per_booking.groupBy("identifier", "currency").agg(
         F.count(F.lit(1)).alias("frequency"), round2(F.sum("_rev")).alias("revenue"),
         F.sum("_pax").cast("bigint").alias("pax"),
-        F.min("_bdate").alias("first_purchase"), F.max("_bdate").alias("last_purchase")))
-
-
-def quintile_score(df: DataFrame, part_cols, value_col: str, tiebreak, out_col: str, q: int = QUANTILES) -> DataFrame:
-    """Equal-frequency score 1..q of ``value_col`` within ``part_cols``.
-
-    Edges are the exact linearly interpolated percentiles k/q (k = 0..q); a value in
-    (edge[k-1], edge[k]] scores k, the lowest value scores 1.  When edges repeat, rows are
-    ranked by (value, tiebreak) and the rank 1..n is cut into q equal-width bins (n = 1
-    scores the middle bin).
-
-    Exact positions come from a distributed sort (``ordered_position``): no group, and no
-    value tied across most rows (frequency 1), is gathered into one task.  Edge positions
-    use integer arithmetic, so the interpolation points are exact.
-    """
-    part_cols = list(part_cols)
-    tiebreak = [tiebreak] if isinstance(tiebreak, str) else list(tiebreak)
-    pn = ordered_position(df, part_cols, [value_col, *tiebreak], with_size=True)
-    v = F.col(value_col).cast("double")
-    aggs = []
-    for k in range(q + 1):
-        num = (F.col("_n") - 1) * k
-        j = F.floor(num / q)
-        aggs.append(F.max(F.when(F.col("_pos") == j, v)).alias(f"_lo{k}"))
-        aggs.append(F.max(F.when(F.col("_pos") == j + 1, v)).alias(f"_hi{k}"))
-        aggs.append(F.max(F.pmod(num, F.lit(q)) / float(q)).alias(f"_fr{k}"))
-    e = pn.groupBy(*part_cols).agg(*aggs)
-    for k in range(q + 1):
-        lo, hi, fr = F.col(f"_lo{k}"), F.col(f"_hi{k}"), F.col(f"_fr{k}")
-        e = e.withColumn(f"_e{k}", F.when((fr == 0) | hi.isNull(), lo).otherwise(lo + (hi - lo) * fr))
-    dup = F.lit(False)
-    for k in range(q):
-        dup = dup | (F.col(f"_e{k}") == F.col(f"_e{k + 1}"))
-    e = e.select(*part_cols, *[F.col(f"_e{k}") for k in range(1, q)], dup.alias("_dup"))
-    s = join_on_keys(pn, F.broadcast(e), part_cols)  # one row per group: a currency, or its month ends
-    normal = F.lit(1)
-    for k in range(1, q):
-        normal = normal + F.when(v > F.col(f"_e{k}"), 1).otherwise(0)
-    r = F.col("_pos") + 1
-    nn = F.col("_n")
-    fallback = F.when(nn == 1, F.lit((q + 1) // 2)).otherwise(
-        F.greatest(F.lit(1), F.floor(((r - 1) * q + nn - 2) / (nn - 1))))
-    score = F.when(F.col("_dup"), fallback).otherwise(normal).cast("int")
-    return s.withColumn(out_col, score).drop("_pos", "_n", "_dup", *[f"_e{k}" for k in range(1, q)])
-
-
-def rfm_scores(ltv: DataFrame, group_cols=()) -> DataFrame:
-    """r, f and m scores within currency (and ``group_cols``) plus the m-f-r text.
-
-    Each pass reads its input once, into the range partitioning that ``ordered_position``
-    materialises, so the passes chain without further checkpoints and the plan of a pass
-    starts from the previous pass's materialised rows."""
-    part = [*group_cols, "currency"]
-    s = quintile_score(ltv, part, "recency_days", "identifier", "r_score")
-    s = quintile_score(s, part, "frequency", "identifier", "f_score")
-    s = quintile_score(s, part, "revenue", "identifier", "m_score")
-    return s.withColumn("rfm_score", F.concat(F.col("m_score").cast("string"), F.col("f_score").cast("string"),
-                                              F.col("r_score").cast("string")))
+        F.min("_bdate").alias("first_purchase"), F.max("_bdate").alias("last_purchase"))))
+
+
+def quintile_edges(customers: DataFrame, at_dates=None, q: int = QUANTILES) -> DataFrame:
+    """What parts the scores 1..``q`` of each of ``MEASURES``, per currency (and ``as_of``).
+
+    ``at_dates`` copies rows to the dates at which they hold; each date is a group of its own.  A
+    measure's column has the number of customers ``n``; the exact linearly interpolated percentiles
+    k/q as ``edges`` (k = 1..q-1) and whether any of them, lowest and highest included, ``repeat``;
+    and the ``last`` customers (value, identifier) of q bins of equal width.
+
+    Rows are sorted once, before they are copied.  Neighbours in that order are counted in cells,
+    so places are looked up only in the few cells that hold an edge, and no group is gathered."""
+    part = ["measure", "currency"] + (["as_of"] if at_dates else [])
+    spread = at_dates or (lambda df: df)
+    measures = F.explode(F.array(*[F.struct(F.lit(name).alias("measure"), value().alias("value")) for name, value in MEASURES.items()]))
+    rows = customers.select("identifier", "currency", *[c for c in ("since", "until") if at_dates], measures.alias("m")).select("*", "m.*").drop("m")
+    order = ["measure", "currency", "value", "identifier"]
+    parts = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.monotonically_increasing_id()  # rises with the order, as the partitions are ranges of it
+    rows = spread(cut_lineage(rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn("place", place)))
+    rows = rows.withColumn("cell", F.shiftright("place", CELL_BITS))
+
+    group = Window.partitionBy(*part)
+    cells = rows.groupBy(*part, "cell").agg(F.count(F.lit(1)).alias("size")).withColumn("n", F.sum("size").over(group)).withColumn(
+        "before", F.sum("size").over(group.orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
+    at = [F.expr(f"(n - 1) * {k} div {q}") for k in range(q + 1)]
+    wanted = reduce(or_, [(p + i >= F.col("before")) & (p + i < F.col("before") + F.col("size")) for p in at for i in (0, 1)])
+    near = join_on_keys(rows, F.broadcast(cells.filter(wanted).drop("size")), [*part, "cell"])  # up to 2 (q + 1) cells a group
+    position = F.col("before") + F.row_number().over(Window.partitionBy(*part, "cell").orderBy("place")) - 1
+    customer = lambda p: F.max(F.when(F.col("position") == p, F.struct("value", "identifier")))
+    found = near.withColumn("position", position).groupBy(*part, "n").agg(
+        *[customer(p).alias(f"low{k}") for k, p in enumerate(at)], *[customer(p + 1).alias(f"high{k}") for k, p in enumerate(at)])
+
+    def edge(k):
+        low, high, share = F.col(f"low{k}.value"), F.col(f"high{k}.value"), F.pmod((F.col("n") - 1) * k, F.lit(q)) / float(q)
+        return F.when((share == 0) | high.isNull(), low).otherwise(low + (high - low) * share)
+    found = found.withColumns({f"edge{k}": edge(k) for k in range(q + 1)})
+    repeat = reduce(or_, [F.col(f"edge{k}") == F.col(f"edge{k + 1}") for k in range(q)])
+    inner = lambda name: F.array(*[f"{name}{k}" for k in range(1, q)])
+    found = found.withColumn("limits", F.struct("n", inner("edge").alias("edges"), repeat.alias("repeat"), inner("low").alias("last")))
+    return found.groupBy(*part[1:]).agg(*[F.max(F.when(F.col("measure") == name, F.col("limits"))).alias(name) for name in MEASURES])
+
+
+def quintile_score(measure: str, q: int = QUANTILES) -> F.Column:
+    """Equal-frequency score 1..q of a row that has the ``quintile_edges`` of its group.
+
+    A value in (edge[k-1], edge[k]] scores k, the lowest value scores 1.  When edges repeat, the
+    customers in order of value and identifier are cut into q bins of equal width (a single
+    customer is in the middle one)."""
+    value, limits = MEASURES[measure](), F.col(measure)
+    above = lambda x, name: reduce(add, [F.when(x > limits[name][k], 1).otherwise(0) for k in range(q - 1)], F.lit(1))
+    by_place = F.when(limits["n"] == 1, (q + 1) // 2).otherwise(above(F.struct(value.alias("value"), "identifier"), "last"))
+    return F.when(limits["repeat"], by_place).otherwise(above(value, "edges")).cast("int")
+
+
+def rfm_scores(ltv: DataFrame, at_dates=None) -> DataFrame:
+    """r, f and m scores within currency plus the m-f-r text.
+
+    With ``at_dates`` (see ``quintile_edges``) there is a row for each customer and date, scored
+    among those of the date.  A customer's rows come from one task, so steps by customer need no
+    exchange of the copies.  ``ltv`` is read several times."""
+    part = ["currency"] + (["as_of"] if at_dates else [])
+    limits, rows = quintile_edges(ltv, at_dates), ltv
+    if at_dates:
+        parts = int(ltv.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        latest = at_dates(ltv.groupBy("currency", "since", "until").agg(F.max("last_purchase").alias("last_purchase")))
+        latest = latest.groupBy(*part).agg(F.max("last_purchase").alias("latest"))
+        rows = at_dates(ltv.repartition(parts, "identifier", "currency")).join(F.broadcast(latest), part).withColumn(
+            "recency_days", F.datediff("last_purchase", "latest")).drop("latest")
+    scored = join_on_keys(rows, F.broadcast(limits), part)  # a row for each currency, or its dates
+    scored = scored.withColumns({f"{name[0]}_score": quintile_score(name) for name in MEASURES}).drop(*MEASURES)
+    return scored.withColumn("rfm_score", F.concat(*[F.col(f"{m}_score").cast("string") for m in "mfr"]))
 
 
 def quintile_ranges(scored: DataFrame, q: int = QUANTILES) -> DataFrame:
@@ -131,11 +151,11 @@ def month_end(d: dt.date) -> dt.date:
 
 
 def backfill_ltv(rows: DataFrame, first_month_end: dt.date, last_month_end: dt.date) -> DataFrame:
-    """Lifetime value as of every month end, by running totals.
+    """Lifetime value as of the month ends ``since`` to ``until``, by running totals, staged.
 
     Tickets are reduced to what each booking adds in a month, and those to a customer's changes per
-    month.  The totals up to a change hold for the month ends before the next one, so rows are
-    copied only to become results."""
+    month.  The totals up to a change hold for the month ends before the next one; ``at_month_ends``
+    copies them."""
     r = rows.filter(F.col("created_at") < F.lit(last_month_end + dt.timedelta(days=1)).cast("timestamp"))
     month = F.greatest(F.last_day(utc_date("created_at")), F.lit(first_month_end))
     part = r.groupBy("identifier", "currency", "flight_booking_id", month.alias("month")).agg(
@@ -149,13 +169,16 @@ def backfill_ltv(rows: DataFrame, first_month_end: dt.date, last_month_end: dt.d
     by_month = Window.partitionBy("identifier", "currency").orderBy("month")
     so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
     until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.lit(last_month_end))
-    totals = changes.select(
-        "identifier", "currency", "month", F.last_day(until).alias("until"), F.sum("bookings").over(so_far).alias("frequency"),
+    return cut_lineage(changes.select(
+        "identifier", "currency", F.col("month").alias("since"), F.last_day(until).alias("until"), F.sum("bookings").over(so_far).alias("frequency"),
         round2(F.sum("netfare").over(so_far)).alias("revenue"), F.sum("pax").over(so_far).cast("bigint").alias("pax"),
-        F.min("first").over(so_far).alias("first_purchase"), F.max("last").over(so_far).alias("last_purchase"))
-    firsts = F.sequence(F.trunc("month", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))
-    as_of = totals.withColumn("as_of", F.explode(F.transform(firsts, lambda d: F.last_day(d)))).drop("month", "until")
-    return with_recency(as_of, group_cols=("as_of",))
+        F.min("first").over(so_far).alias("first_purchase"), F.max("last").over(so_far).alias("last_purchase")))
+
+
+def at_month_ends(periods: DataFrame) -> DataFrame:
+    """A row for each month end ``as_of`` from ``since`` to ``until``."""
+    firsts = F.sequence(F.trunc("since", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH"))
+    return periods.withColumn("as_of", F.explode(F.transform(firsts, lambda d: F.last_day(d)))).drop("since", "until")
 
 
 # Segment rules on (r, f, m) scores, first match wins.

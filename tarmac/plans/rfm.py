@@ -115,8 +115,7 @@ def rfm_month_end_backfill(spark: SparkSession, folder: str, first: dt.date = BA
                            last: dt.date = AS_OF) -> DataFrame:
     """Customer value and RFM scores recomputed as of every month end from ``first`` to ``last``."""
     rows = rfm.customer_rows(read(spark, folder, "tickets"), read(spark, folder, "bookings"))
-    ltv = rfm.backfill_ltv(rows, first, last)
-    return rfm.rfm_scores(ltv, group_cols=("as_of",)).select(
+    return rfm.rfm_scores(rfm.backfill_ltv(rows, first, last), rfm.at_month_ends).select(
         "as_of", "identifier", "currency", "frequency", "revenue", "recency_days", "rfm_score")
 
 
@@ -144,7 +143,7 @@ def rfm_segment_history(spark: SparkSession, folder: str, first: dt.date = BACKF
     """Monthly RFM snapshots with segment category, change flags and the month's revenue,
     bookings and passengers per customer and currency."""
     rows = rfm.customer_rows(read(spark, folder, "tickets"), read(spark, folder, "bookings"))
-    snaps = rfm.rfm_scores(rfm.backfill_ltv(rows, first, last), group_cols=("as_of",))
+    snaps = rfm.rfm_scores(rfm.backfill_ltv(rows, first, last), rfm.at_month_ends)
     return rfm.segment_history(snaps, latest=rfm.month_end(last)).select(
         "as_of", "identifier", "currency", "frequency", "revenue", "pax", "recency_days", "rfm_score", "category",
         "changed", "changed_this_month", "revenue_month", "bookings_month", "pax_month")
