@@ -7,6 +7,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.functions.frames import latest_by
 from tarmac.operators import rfm
@@ -62,3 +63,8 @@ def added_exchanges(df):
 def test_first_snapshots_are_found_where_the_month_ends_are(periods):
     scored = rfm.rfm_scores(periods, rfm.at_month_ends)
     assert not added_exchanges(latest_by(scored, SNAPSHOT_KEYS, ["as_of"], ascending=True))
+
+
+def test_history_compares_months_where_they_are(periods):
+    scored = rfm.rfm_scores(periods.withColumn("pax", F.lit(1)), rfm.at_month_ends)
+    assert not added_exchanges(rfm.segment_history(scored, latest=dt.date(2024, 6, 30)))
