@@ -68,3 +68,11 @@ def test_first_snapshots_are_found_where_the_month_ends_are(periods):
 def test_history_compares_months_where_they_are(periods):
     scored = rfm.rfm_scores(periods.withColumn("pax", F.lit(1)), rfm.at_month_ends)
     assert not added_exchanges(rfm.segment_history(scored, latest=dt.date(2024, 6, 30)))
+
+
+def test_values_are_staged_once_for_the_months_they_hold(spark):
+    bought = dt.datetime(2023, 1, 5, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([("a@mail.org", "NPR", 1, 10.0, 1, bought, bought.date())],
+                                 "identifier string, currency string, flight_booking_id long, netfare double, pax_no int, created_at timestamp, booking_date date")
+    ltv = rfm.backfill_ltv(rows, dt.date(2023, 1, 31), dt.date(2024, 12, 31))
+    assert ltv.count() == 1 and rfm.rfm_scores(ltv, rfm.at_month_ends).count() == 24
