@@ -64,3 +64,15 @@ def test_a_long_text_full_of_numbers(spark):
     spans = pd.personal_data(frame(spark, [text, "x"])).orderBy("doc_id").first()["spans"]
     assert sum(s["kind"] != "likely" for s in spans) == 120_000 and all(text[s["start"]:s["end"]] == s["value"] for s in spans[::997])
     assert time.monotonic() - start < 90
+
+
+def test_the_trees_learn_from_every_example(spark, monkeypatch):
+    learned, fit = {}, pd.GBTClassifier.fit
+
+    def noted(self, examples):
+        learned.update(examples.groupBy("label").agg(F.sum("weight")).collect())
+        return fit(self, examples)
+    monkeypatch.setattr(pd.GBTClassifier, "fit", noted)
+    text = " ".join(f"call +1 555 010 {i:04d} x on 2024-03-{i % 20 + 10} x" for i in range(100))
+    pd.personal_data(frame(spark, [text] * 300)).count()
+    assert learned[0.0] == learned[1.0] > 20_000 and learned[1.0] % 100 == 0
